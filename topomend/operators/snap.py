@@ -150,25 +150,32 @@ def snap_edits(layer: DataFrame, points: DataFrame, key: str = "id", point_key:
 
 
 def _apply_ring(r: Column, ed: Column, closed: Column) -> Column:
+    """Apply one ring's edits. Arrays are only passed as higher-order function
+    arguments (evaluated once), never looked up inside a lambda, so the cost
+    stays O(n log n) per ring."""
+    body = F.when(closed, F.slice(r, 1, F.size(r) - 1)).otherwise(r)
     orig = F.transform(
-        r, lambda v, i: F.struct(i.alias("k"), F.lit(0).alias("o"), F.lit(0.0).alias("t"),
-                                 v["x"].alias("x"), v["y"].alias("y"), v["z"].alias("z"))
+        body, lambda v, i: F.struct(i.alias("k"), F.lit(0).alias("o"), F.lit(0.0).alias("t"),
+                                    v["x"].alias("x"), v["y"].alias("y"), v["z"].alias("z"))
     )
     add = F.transform(
         ed, lambda e: F.struct(e["k"].alias("k"), (e["kind"] + 1).alias("o"), e["t"].alias("t"),
                                e["x"].alias("x"), e["y"].alias("y"), e["z"].alias("z"))
     )
     merged = F.array_sort(F.concat(orig, add))
-    kept = F.filter(
-        merged,
-        lambda e, j: ~(
-            (e["o"] == 0) & (j + 1 < F.size(merged))
-            & (F.get(merged, j + 1)["o"] == 1) & (F.get(merged, j + 1)["k"] == e["k"])
+    # An original vertex directly followed by its replacement is dropped.
+    flagged = F.zip_with(
+        merged, F.slice(merged, 2, 1 << 30),
+        lambda e, f: F.struct(
+            e["x"].alias("x"), e["y"].alias("y"), e["z"].alias("z"),
+            ((e["o"] == 0) & f.isNotNull() & (f["o"] == 1) & (f["k"] == e["k"])).alias("drop"),
         ),
     )
-    verts = F.transform(kept, lambda e: F.struct(e["x"].alias("x"), e["y"].alias("y"), e["z"].alias("z")))
-    closed_verts = F.concat(F.slice(verts, 1, F.size(verts) - 1), F.array(F.get(verts, 0)))
-    return F.when(F.size(ed) == 0, r).when(closed, closed_verts).otherwise(verts)
+    verts = F.transform(
+        F.filter(flagged, lambda s: ~s["drop"]),
+        lambda s: F.struct(s["x"].alias("x"), s["y"].alias("y"), s["z"].alias("z")),
+    )
+    return F.when(F.size(ed) == 0, r).when(closed, F.concat(verts, F.slice(verts, 1, 1))).otherwise(verts)
 
 
 def apply_edits_col(geom: Column, row_hash: Column, edits: Column) -> Column:
@@ -203,6 +210,7 @@ def snap_layer_to_points(layer: DataFrame, points: DataFrame, key: str = "id", p
     """
     edits = snap_edits(layer, points, key, point_key, tolerance, cell_size)
     cols = layer.columns
-    joined = layer.join(edits, layer[key] == edits["_k"], "left")
-    snapped = apply_edits_col(F.col("geom"), F.xxhash64(F.col("geom")), F.col("_edits"))
+    hashed = layer.withColumn("_rowh", F.xxhash64(F.col("geom")))
+    joined = hashed.join(edits, hashed[key] == edits["_k"], "left")
+    snapped = apply_edits_col(F.col("geom"), F.col("_rowh"), F.col("_edits"))
     return joined.select(*[snapped.alias("geom") if c == "geom" else F.col(c) for c in cols])
