@@ -142,10 +142,15 @@ def other_srid_rows(road_segments: DataFrame, road_edges: DataFrame, srid: int =
 
 
 def run_link_job(spark: SparkSession, root: str, out_root: str, grid: float = DEFAULT_GRID,
-                 srid: int = DEFAULT_SRID, match: str = "lineage") -> LinkResult:
-    """Import connectors, link road edges and write links, unlinked edges and reports under ``out_root``."""
+                 srid: int = DEFAULT_SRID, match: str = "lineage",
+                 layers: dict[str, DataFrame] | None = None) -> LinkResult:
+    """Import connectors, link road edges and write links, unlinked edges and reports under ``out_root``.
+
+    ``layers`` may supply the road_segments and road_edges to link (for
+    example freshly snapped ones); by default they are read from ``root``.
+    """
     imp = import_connectors(spark, table_path(root, "connectors"), f"{out_root}/connectors", srid)
-    L = read_layers(spark, root, "road_segments", "road_edges")
+    L = layers or read_layers(spark, root, "road_segments", "road_edges")
     topo = road_topology(imp.lines, L["road_segments"], L["road_edges"], grid, srid)
     links = number_links(link_pairs(topo, L["road_segments"], match))
     polys = face_polygons(topo, srid)
