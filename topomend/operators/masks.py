@@ -40,14 +40,21 @@ def crossing_parity_col(segments: Column, px: Column, py: Column) -> Column:
     return (crossings % 2) == 1
 
 
-def covers_point_col(geom: Column, px: Column, py: Column) -> Column:
-    """Exact test that a geometry of any kind covers the point (px, py)."""
-    segs = geom_segments_col(geom)
+def covers_point_col(geom: Column, px: Column, py: Column, segs: Column | None = None,
+                     verts: Column | None = None) -> Column:
+    """Exact test that a geometry of any kind covers the point (px, py).
+
+    ``segs`` and ``verts`` may pass precomputed segment and vertex arrays of
+    ``geom`` (columns), so that the test inside a higher-order function does
+    not rebuild them for every point.
+    """
+    segs = geom_segments_col(geom) if segs is None else segs
+    verts = all_vertices_col(geom) if verts is None else verts
     return (
         F.when(geom.isNull(), F.lit(False))
         .when(geom["kind"] == "polygon", on_segments_col(segs, px, py) | crossing_parity_col(segs, px, py))
         .when(geom["kind"] == "line", on_segments_col(segs, px, py))
-        .otherwise(F.exists(all_vertices_col(geom), lambda v: (v["x"] == px) & (v["y"] == py)))
+        .otherwise(F.exists(verts, lambda v: (v["x"] == px) & (v["y"] == py)))
     )
 
 

@@ -17,14 +17,15 @@ FEATURE_CELL = 1000.0
 def feature_boxes(layer: DataFrame, prefix: str) -> DataFrame:
     """``<p>id``, ``<p>geom`` and the 2D box of every row with a geometry."""
     return layer.filter(F.col("geom").isNotNull()).select(
-        F.col("id").alias(f"{prefix}id"), F.col("geom").alias(f"{prefix}geom"), *bbox_cols("geom", prefix)
+        F.col("id").alias(f"{prefix}id"), F.col("geom").alias(f"{prefix}geom"), *bbox_cols("geom", prefix),
+        geom_segments_col("geom").alias(f"{prefix}segs"), all_vertices_col("geom").alias(f"{prefix}verts"),
     )
 
 
 def box_pairs(left: DataFrame, right: DataFrame, cell: float = FEATURE_CELL) -> DataFrame:
     """Distinct (left id, right id) whose closed boxes overlap or touch."""
-    a = feature_boxes(left, "a_").drop("a_geom")
-    b = feature_boxes(right, "b_").drop("b_geom")
+    a = feature_boxes(left, "a_").select("a_id", "a_min_x", "a_min_y", "a_max_x", "a_max_y")
+    b = feature_boxes(right, "b_").select("b_id", "b_min_x", "b_min_y", "b_max_x", "b_max_y")
     j = box_join(a, b, ("a_min_x", "a_min_y", "a_max_x", "a_max_y"), ("b_min_x", "b_min_y", "b_max_x", "b_max_y"), cell)
     return j.select("a_id", "b_id").distinct()
 
@@ -55,17 +56,21 @@ def segments_touch_col(s: Column, t: Column) -> Column:
     )
 
 
-def geometries_touch_col(a: Column, b: Column) -> Column:
+def geometries_touch_col(a: str, b: str) -> Column:
     """Exact test that two geometries of any kind share at least one XY point.
 
-    Boundaries that cross or touch share a point; otherwise one must hold a
-    vertex of the other (a point inside a polygon, a line or box inside a
-    polygon, or a polygon inside a box). Holes are outside.
+    ``a`` and ``b`` are column prefixes with ``geom``, ``segs`` and ``verts``
+    columns (see ``feature_boxes``). Boundaries that cross or touch share a
+    point; otherwise one must hold a vertex of the other (a point inside a
+    polygon, a line or box inside a polygon, or a polygon inside a box).
+    Holes are outside.
     """
-    sa, sb = geom_segments_col(a), geom_segments_col(b)
+    ga, gb = F.col(f"{a}geom"), F.col(f"{b}geom")
+    sa, sb = F.col(f"{a}segs"), F.col(f"{b}segs")
+    va, vb = F.col(f"{a}verts"), F.col(f"{b}verts")
     boundary = F.exists(sa, lambda s: F.exists(sb, lambda t: segments_touch_col(s, t)))
-    a_in_b = F.exists(all_vertices_col(a), lambda v: covers_point_col(b, v["x"], v["y"]))
-    b_in_a = F.exists(all_vertices_col(b), lambda v: covers_point_col(a, v["x"], v["y"]))
+    a_in_b = F.exists(va, lambda v: covers_point_col(gb, v["x"], v["y"], sb, vb))
+    b_in_a = F.exists(vb, lambda v: covers_point_col(ga, v["x"], v["y"], sa, va))
     return boundary | a_in_b | b_in_a
 
 
@@ -75,5 +80,5 @@ def structure_water_area_pairs(spark: SparkSession, root: str) -> DataFrame:
     wa = feature_boxes(read_layer(spark, root, "water_areas", ["id", "geom"]), "b_")
     j = box_join(st, wa, ("a_min_x", "a_min_y", "a_max_x", "a_max_y"), ("b_min_x", "b_min_y", "b_max_x", "b_max_y"),
                  FEATURE_CELL)
-    hit = j.filter(geometries_touch_col(F.col("a_geom"), F.col("b_geom")))
+    hit = j.filter(geometries_touch_col("a_", "b_"))
     return hit.select(F.col("a_id").alias("structure_id"), F.col("b_id").alias("water_area_id")).distinct()
