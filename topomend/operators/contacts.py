@@ -28,8 +28,8 @@ def prefixed_segments(layer: DataFrame, id_col: str, prefix: str, srid: int = DE
                       extra: dict[str, Column] | None = None) -> DataFrame:
     """Segments of the usable rows of a layer, with columns renamed ``<prefix>...``.
 
-    Output: ``<p>id``, extra columns, ``<p>part``, ``<p>ring``, ``<p>seq``,
-    ``<p>x0 .. <p>y1`` and the segment box ``<p>minx .. <p>maxy``.
+    Output: ``<p>id``, extra columns, ``<p>x0 .. <p>y1`` and the segment box
+    ``<p>minx .. <p>maxy``, one row per distinct segment of an id.
     """
     extra = extra or {}
     base = layer.filter(usable_col("geom", srid)).select(
@@ -37,12 +37,12 @@ def prefixed_segments(layer: DataFrame, id_col: str, prefix: str, srid: int = DE
     )
     keep = [f"{prefix}id", *extra.keys()]
     segs = explode_segments(base, keep, "geom")
+    # Repeated rows give identical segments; collapsing them here (partial
+    # aggregation runs before the shuffle) keeps a large group of copies from
+    # multiplying the candidate pairs of the spatial join.
     segs = segs.select(
-        *keep,
-        F.col("part").alias(f"{prefix}part"), F.col("ring").alias(f"{prefix}ring"),
-        F.col("seq").alias(f"{prefix}seq"),
-        *[F.col(c).alias(f"{prefix}{c}") for c in ("x0", "y0", "x1", "y1")],
-    )
+        *keep, *[F.col(c).alias(f"{prefix}{c}") for c in ("x0", "y0", "x1", "y1")],
+    ).dropDuplicates()
     return segs.select("*", *segment_box_cols(prefix))
 
 

@@ -29,16 +29,13 @@ The work is split into two distributed steps:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topomend.operators.spatial_join import DEFAULT_CELL_SIZE, cell_of, cover_cells
 
 DEFAULT_TOLERANCE = 0.01
 
-_EDIT = "struct<_row:bigint,part:int,ring:int,kind:int,k:int,t:double,x:double,y:double,z:double>"
-
-
 def distinct_points(points: DataFrame, point_key: str) -> DataFrame:
     """One point per (key, x, y); the lowest z wins."""
     return points.groupBy(F.col(point_key).alias("_k"), "x", "y").agg(F.min("z").alias("z"))
@@ -114,36 +111,33 @@ def snap_edits(layer: DataFrame, points: DataFrame, key: str = "id", point_key:
     ring_keys = ["_k", "_row", "part", "ring"]
     point_cols = ["px", "py", "pz"]
 
-    # Nearest vertex of each point in each ring (closing vertices excluded).
-    vcand = cand.select(
-        *ring_keys, *point_cols,
-        F.explode(F.array(
-            F.struct(F.col("seq").alias("pos"), F.col("d0").alias("d")),
-            F.struct((F.col("seq") + 1).alias("pos"), F.col("d1").alias("d")),
-        )).alias("v"),
-        "n", "closed",
-    ).filter((F.col("v.d") < tolerance) & ~(F.col("closed") & (F.col("v.pos") == F.col("n") - 1)))
-    nearest_v = vcand.groupBy(*ring_keys, *point_cols).agg(
-        F.min_by(F.col("v"), F.struct(F.col("v.d"), F.col("v.pos"))).alias("v")
-    )
-    winners = nearest_v.groupBy(*ring_keys, F.col("v.pos").alias("pos")).agg(
-        F.min_by(F.struct(*point_cols), F.struct(F.col("v.d"), F.col("px"), F.col("py"))).alias("w")
-    )
-    replace = winners.select(
-        *ring_keys, F.lit(0).alias("kind"), F.col("pos").alias("k"), F.lit(0.0).alias("t"),
-        F.col("w.px").alias("x"), F.col("w.py").alias("y"), F.col("w.pz").alias("z"),
-    )
-    won = winners.select(*ring_keys, F.col("w.px").alias("px"), F.col("w.py").alias("py"))
-
-    # Every other point goes into its nearest segment.
-    nearest_s = cand.groupBy(*ring_keys, *point_cols).agg(
-        F.min_by(F.struct("seq", "t"), F.struct("dseg", "seq")).alias("s")
-    ).join(won, [*ring_keys, "px", "py"], "left_anti")
-    insert = nearest_s.select(
-        *ring_keys, F.lit(1).alias("kind"), F.col("s.seq").alias("k"), F.col("s.t").alias("t"),
+    # From here on every step groups by the feature key plus more columns, so
+    # one exchange on the key serves them all (and the final collect by key).
+    cand = cand.repartition("_k")
+
+    # Each candidate row offers its nearer valid end vertex (closing vertices
+    # of closed rings excluded; they follow the first vertex).
+    def vertex(pos, d):
+        ok = (d < tolerance) & ~(F.col("closed") & (pos == F.col("n") - 1))
+        return F.when(ok, F.struct(d.alias("d"), pos.alias("pos")))
+
+    v0 = vertex(F.col("seq"), F.col("d0"))
+    v1 = vertex(F.col("seq") + 1, F.col("d1"))
+    near_v = F.when(v0.isNull(), v1).when(v1.isNull(), v0).otherwise(F.least(v0, v1))
+    per_point = cand.groupBy(*ring_keys, *point_cols).agg(
+        F.min(near_v).alias("v"),
+        F.min_by(F.struct("seq", "t"), F.struct("dseg", "seq")).alias("s"),
+    )
+    # One point per vertex: the nearest wins, ties by the point's (x, y).
+    w = Window.partitionBy(*ring_keys, F.col("v.pos")).orderBy(F.col("v.d"), "px", "py")
+    ranked = per_point.withColumn("_win", F.col("v").isNotNull() & (F.row_number().over(w) == 1))
+    edits = ranked.select(
+        *ring_keys,
+        F.when(F.col("_win"), 0).otherwise(1).alias("kind"),
+        F.when(F.col("_win"), F.col("v.pos")).otherwise(F.col("s.seq")).alias("k"),
+        F.when(F.col("_win"), F.lit(0.0)).otherwise(F.col("s.t")).alias("t"),
         F.col("px").alias("x"), F.col("py").alias("y"), F.col("pz").alias("z"),
     )
-    edits = replace.unionByName(insert)
     return edits.groupBy("_k").agg(
         F.collect_list(F.struct("_row", "part", "ring", "kind", "k", "t", "x", "y", "z")).alias("_edits")
     )

@@ -241,7 +241,7 @@ def snap_displacement_report(spark: SparkSession, root: str,
                              cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Per changed breakline row: vertices moved and inserted, largest XY shift and Z change."""
     L = _job_layers(spark, root, "breaklines")
-    pts = job_points("breaklines", L, L["contours"], cell_size)
+    pts = cut_lineage(job_points("breaklines", L, L["contours"], cell_size))
     rows = L["breaklines"].filter(F.col("geom").isNotNull()).select("id", "valid_from", "geom").dropDuplicates()
     edits = snap_edits(rows, pts, "id", "feature_id", tolerance, cell_size)
     joined = rows.join(edits, rows["id"] == edits["_k"], "inner")

@@ -28,6 +28,7 @@ from topomend.operators.contacts import require_contour_z
 from topomend.operators.snap import DEFAULT_TOLERANCE, snap_layer_to_points
 from topomend.operators.spatial_join import DEFAULT_CELL_SIZE
 from topomend.plans import contacts as C
+from topomend.session import cut_lineage
 from topomend.sources import store
 
 # Order in which a full repair runs the snap jobs on one contour layer.
@@ -74,9 +75,13 @@ def snap_layers(features: DataFrame, contours: DataFrame, points: DataFrame,
 
 def snap_job_layers(job: str, layers: dict[str, DataFrame], tolerance: float = DEFAULT_TOLERANCE,
                     cell_size: float = DEFAULT_CELL_SIZE) -> SnapResult:
-    """Lazy result of one snap job over ``layers`` (which must hold 'contours')."""
+    """Result of one snap job over ``layers`` (which must hold 'contours').
+
+    The points are materialised once (checkpoint) because both layers and
+    the edit search read them; the snapped layers stay lazy.
+    """
     contours = layers["contours"]
-    pts = job_points(job, layers, contours, cell_size)
+    pts = cut_lineage(job_points(job, layers, contours, cell_size))
     return snap_layers(layers[job], contours, pts, tolerance, cell_size)
 
 

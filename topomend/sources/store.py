@@ -78,22 +78,26 @@ def version_path(root: str, version: str, layer: str) -> str:
 
 
 def write_version_layer(df: DataFrame, root: str, version: str, layer: str,
-                        cluster_cell: float | None = None) -> str:
+                        cluster_cell: float | None = None, tile_cells: int = 10) -> str:
     """Write one layer of a version (overwrite, so a redo after a stop is safe).
 
-    With ``cluster_cell`` the rows are range-partitioned by the grid cell of
-    their first vertex, so files hold nearby features and Parquet min/max
-    statistics prune spatial reads.
+    With ``cluster_cell`` rows are grouped by a coarse tile of their first
+    vertex (``tile_cells`` cells a side) with a ``rebalance`` hint, so files
+    hold whole tiles, a crowded tile is split by adaptive execution, and no
+    sampling pass recomputes the input; inside a file rows are sorted by
+    cell so Parquet row-group statistics prune spatial reads.
     """
     path = version_path(root, version, layer)
     if cluster_cell:
         first = F.get(F.get(F.get(F.col("geom.parts"), 0), 0), 0)
+        cx = F.floor(first["x"] / cluster_cell)
+        cy = F.floor(first["y"] / cluster_cell)
         df = (
-            df.withColumn("_cx", F.floor(first["x"] / cluster_cell))
-            .withColumn("_cy", F.floor(first["y"] / cluster_cell))
-            .repartitionByRange("_cx", "_cy")
-            .sortWithinPartitions("_cx", "_cy")
-            .drop("_cx", "_cy")
+            df.withColumn("_cx", cx).withColumn("_cy", cy)
+            .withColumn("_tile", F.struct(F.floor(F.col("_cx") / tile_cells), F.floor(F.col("_cy") / tile_cells)))
+            .hint("rebalance", "_tile")
+            .sortWithinPartitions("_tile", "_cx", "_cy")
+            .drop("_cx", "_cy", "_tile")
         )
     df.write.mode("overwrite").parquet(path)
     return path
