@@ -33,8 +33,8 @@ from topomend.schema import DEFAULT_SRID
 DEFAULT_GRID = 0.001
 # Node grid is this many times finer than the line grid.
 NODE_REFINE = 1000
-# Grid join cell, in line-grid units (250 m on a 0.001 grid).
-NODING_CELL_UNITS = 250_000.0
+# Grid join cell, in line-grid units (50 m on a 0.001 grid).
+NODING_CELL_UNITS = 50_000.0
 
 SOURCES = ("connectors", "road_segments", "road_edges")
 

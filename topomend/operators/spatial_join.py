@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default grid cell in map units; several times the usual segment length.
-DEFAULT_CELL_SIZE = 250.0
+# Default grid cell in map units; a few times the usual segment length.
+DEFAULT_CELL_SIZE = 50.0
 
 
 def cell_of(c, cell_size: float) -> Column:
