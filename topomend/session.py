@@ -8,23 +8,31 @@ below that same folder. Nothing here falls back to a machine-local path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); the call fails
+    otherwise. A local-mode session runs in one process, so there a fresh
+    scratch folder is created once when none is set.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="run-")
+        if not root:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root
 
 
