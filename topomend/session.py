@@ -3,7 +3,8 @@
 Jobs that must survive the loss of executors cut their lineage with a
 reliable ``checkpoint()`` into the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), and write their intermediate and final tables
-below that same folder. Nothing here falls back to a machine-local path.
+below that same folder. On a cluster nothing falls back to a machine-local
+path; only a local-mode session gets a scratch folder when none is set.
 """
 
 from __future__ import annotations
