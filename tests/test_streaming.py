@@ -23,3 +23,16 @@ def test_stream_stateful_jobs_equal_batch(spark, data_dir):
     same(jobs.stream_upsert_current_road_segments(spark, root), profiles.current_road_segments(spark, root))
     same(jobs.stream_dangling_road_links(spark, root), profiles.dangling_road_links(spark, root))
     same(jobs.stream_geometry_validation(spark, root), profiles.geometry_validation_report(spark, root))
+
+
+def test_restarted_stream_neither_loses_nor_repeats(spark, data_dir):
+    from topomend.session import new_work_dir
+
+    root = f"{data_dir}/sf0.001"
+    work = new_work_dir(spark, "test_stream_restart")
+    first = jobs.stream_contact_points(spark, root, "breaklines", work)
+    n_first = first.count()
+    again = jobs.stream_contact_points(spark, root, "breaklines", work)
+    keys = ["feature_id", "contour_id", "x", "y"]
+    assert again.count() == n_first == again.select(*keys).distinct().count()
+    same(again, snap_queries.breakline_contour_points(spark, root))

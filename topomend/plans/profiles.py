@@ -335,3 +335,25 @@ def water_area_rings(spark: SparkSession, root: str) -> DataFrame:
         ring_signed_area_col(r).alias("signed_area"),
     )
 
+
+
+def contours_with_bad_elevation(spark: SparkSession, root: str) -> DataFrame:
+    """Contours whose first vertex has no Z or whose other vertices disagree with it.
+
+    Snapping takes a contour's elevation from its first vertex, so these rows
+    would give wrong contact heights. ``other_z`` is the most frequent Z of
+    the other vertices (ties to the smaller value), ``n_other`` the number of
+    other vertices whose Z differs from the first (a null Z always differs).
+    """
+    c = read_layer(spark, root, "contours", ["id", "geom"]).filter(F.col("geom").isNotNull())
+    rows = c.dropDuplicates(["id"])
+    v = rows.select("id", F.posexplode(all_vertices_col("geom")).alias("i", "v")).select("id", "i", F.col("v.z").alias("z"))
+    first = v.filter(F.col("i") == 0).select("id", F.col("z").alias("first_z"))
+    others = v.filter(F.col("i") > 0).join(first, "id")
+    differs = F.col("first_z").isNull() | F.col("z").isNull() | (F.col("z") != F.col("first_z"))
+    n_other = others.groupBy("id").agg(F.sum(F.when(differs, 1).otherwise(0)).cast("int").alias("n_other"))
+    freq = others.filter(F.col("z").isNotNull()).groupBy("id", "z").agg(F.count("*").alias("_n"))
+    mode = freq.groupBy("id").agg(F.max_by("z", F.struct(F.col("_n"), (-F.col("z")).alias("_neg"))).alias("other_z"))
+    out = first.join(n_other, "id", "left").join(mode, "id", "left").select(
+        "id", "first_z", "other_z", F.coalesce("n_other", F.lit(0)).cast("int").alias("n_other"))
+    return out.filter(F.col("first_z").isNull() | (F.col("n_other") > 0))
