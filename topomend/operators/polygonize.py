@@ -13,8 +13,8 @@ and the linework is never gathered in one place:
    checkpointed into the shared checkpoint folder. The same rounds give each
    half-edge its offset to the label, i.e. its position in the ring.
 3. Arcs whose two half-edges share a label bound no face: they are the
-   dangles and bridges. They are dropped, the successors recomputed and the
-   cycles relabelled once.
+   dangles and bridges. They are dropped, the successors recomputed and
+   only the cycles that held them are relabelled, once.
 4. Counter-clockwise cycles are shells; clockwise ones are holes (or the
    outer boundary of a connected piece). A hole goes to the smallest shell
    that contains one of its points, found with a grid join on the shells'
@@ -131,10 +131,16 @@ def faces_from_arcs(arcs: DataFrame, unit: float, cell: float = HOLE_CELL) -> di
     lab1 = label_cycles(successors(he))
     per_arc = lab1.select((F.col("h") / 2).cast("long").alias("arc_id"), "lab") \
         .groupBy("arc_id").agg(F.countDistinct("lab").alias("_k"))
-    bridges = per_arc.filter(F.col("_k") == 1).select("arc_id")
+    bridges = cut_lineage(per_arc.filter(F.col("_k") == 1).select("arc_id"))
     kept = he.join(bridges, "arc_id", "left_anti")
-    lab = label_cycles(successors(kept))
-    hl = cut_lineage(kept.join(lab.select("h", "lab", "pos"), "h"))
+    # Removing bridges only changes the cycles that held one; the others keep
+    # their labels and positions, so only the half-edges of those cycles are
+    # relabelled.
+    dirty = lab1.join(bridges.select((F.col("arc_id") * 2).alias("h")), "h").select("lab").distinct()
+    dirty_h = lab1.join(dirty, "lab", "left_semi").select("h")
+    clean = lab1.join(dirty, "lab", "left_anti").select("h", "lab", "pos")
+    relabelled = label_cycles(successors(kept).join(dirty_h, "h", "left_semi")).select("h", "lab", "pos")
+    hl = cut_lineage(kept.join(clean.unionByName(relabelled), "h"))
 
     cycles = hl.groupBy("lab").agg(
         F.sum("area").alias("area"), F.sum("length").alias("length"), F.count("*").alias("n_arcs"),
