@@ -43,3 +43,40 @@ def test_linked_and_unlinked_edges_partition_the_edges(spark, data_dir):
     assert linked.join(unlinked, "id").count() == 0
     assert linked.unionByName(unlinked).distinct().count() == edges.count()
     assert linked.join(edges, "id", "left_anti").count() == 0
+
+
+def test_noded_arcs_meet_only_at_their_ends(spark, data_dir):
+    """No two arcs cross or overlap; they may only share end nodes (exact, on the node grid)."""
+    from topomend.operators.spatial_join import box_join
+
+    topo, _ = linking._topology(spark, f"{data_dir}/sf0.001")
+    n = F.size("verts")
+    segs = topo.arcs.select("arc_id", F.explode(F.zip_with(
+        F.slice("verts", 1, n - 1), F.slice("verts", 2, n - 1),
+        lambda p, q: F.struct(p["FX"].alias("x0"), p["FY"].alias("y0"), q["FX"].alias("x1"), q["FY"].alias("y1")),
+    )).alias("s"))
+
+    def side(p):
+        return segs.select(F.col("arc_id").alias(f"{p}arc"), *[F.col(f"s.{c}").alias(f"{p}{c}")
+                                                                for c in ("x0", "y0", "x1", "y1")]).select(
+            "*", F.least(f"{p}x0", f"{p}x1").alias(f"{p}minx"), F.least(f"{p}y0", f"{p}y1").alias(f"{p}miny"),
+            F.greatest(f"{p}x0", f"{p}x1").alias(f"{p}maxx"), F.greatest(f"{p}y0", f"{p}y1").alias(f"{p}maxy"))
+
+    pairs = box_join(side("a_"), side("b_"), ("a_minx", "a_miny", "a_maxx", "a_maxy"),
+                     ("b_minx", "b_miny", "b_maxx", "b_maxy"), 50_000_000.0).filter(F.col("a_arc") < F.col("b_arc"))
+
+    def orient(p, q):
+        dec = "decimal(38,0)"
+        return ((F.col(f"{q}x1") - F.col(f"{q}x0")).cast(dec) * (F.col(f"{p}y") - F.col(f"{q}y0")).cast(dec)
+                - (F.col(f"{q}y1") - F.col(f"{q}y0")).cast(dec) * (F.col(f"{p}x") - F.col(f"{q}x0")).cast(dec))
+
+    pts = pairs.select("*", *[F.col(f"{s}{c}{i}").alias(f"{s}p{i}{c}") for s in ("a_", "b_") for i in (0, 1)
+                              for c in ("x", "y")])
+    d1, d2 = orient("a_p0", "b_"), orient("a_p1", "b_")
+    d3, d4 = orient("b_p0", "a_"), orient("b_p1", "a_")
+    crossing = (F.signum(d1) * F.signum(d2) < 0) & (F.signum(d3) * F.signum(d4) < 0)
+    overlap = (d1 == 0) & (d2 == 0) & (
+        (F.greatest("a_minx", "b_minx") < F.least("a_maxx", "b_maxx"))
+        | (F.greatest("a_miny", "b_miny") < F.least("a_maxy", "b_maxy")))
+    assert topo.arcs.count() > 0
+    assert pts.filter(crossing | overlap).count() == 0
