@@ -80,3 +80,14 @@ def test_noded_arcs_meet_only_at_their_ends(spark, data_dir):
         | (F.greatest("a_miny", "b_miny") < F.least("a_maxy", "b_maxy")))
     assert topo.arcs.count() > 0
     assert pts.filter(crossing | overlap).count() == 0
+
+
+def test_arc_ends_are_filled_and_ordered(spark, data_dir):
+    arcs = linking.noded_road_linework(spark, f"{data_dir}/sf0.001")
+    bad = arcs.filter(
+        F.col("to_x").isNull() | F.col("to_y").isNull()
+        | (F.col("from_x") > F.col("to_x"))
+        | ((F.col("from_x") == F.col("to_x")) & (F.col("from_y") > F.col("to_y")))
+        | (F.col("n_vertices") < 2) | (F.col("length") <= 0) | (F.col("n_sources") < 1)
+    )
+    assert arcs.count() > 0 and bad.count() == 0

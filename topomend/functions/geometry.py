@@ -47,6 +47,11 @@ def bbox_cols(geom="geom", prefix="") -> list[Column]:
     ]
 
 
+def last_item_col(arr) -> Column:
+    """Last element of an array (null when empty); ``get`` does not count from the end."""
+    return F.try_element_at(_c(arr), F.lit(-1))
+
+
 def first_vertex_col(geom="geom") -> Column:
     """First vertex of part 0, ring 0 (null when absent)."""
     return F.get(F.get(F.get(_c(geom)["parts"], 0), 0), 0)

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topomend.functions.geometry import grid_units_col, usable_col
+from topomend.functions.geometry import grid_units_col, last_item_col, usable_col
 from topomend.operators.spatial_join import box_join
 from topomend.schema import DEFAULT_SRID
 
@@ -220,7 +220,7 @@ def arcs_from_edges(lines: DataFrame, edges: DataFrame, nodes: DataFrame) -> tup
     inst = inst.select("line_id", "exact", verts.alias("verts"))
     inst = inst.select(
         "line_id", "exact", "verts",
-        F.struct(F.get("verts", 0).alias("F"), F.get("verts", -1).alias("T"), F.get("verts", 1).alias("S2")).alias("key"),
+        F.struct(F.get("verts", 0).alias("F"), last_item_col("verts").alias("T"), F.get("verts", 1).alias("S2")).alias("key"),
     )
     with_src = inst.join(lines.select("line_id", "source", "source_id"), "line_id")
     arc_sources = with_src.groupBy("key", "source", "source_id").agg(F.max(F.col("exact").cast("int")).alias("_x")) \

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topomend.functions.geometry import n_vertices_col, usable_col
+from topomend.functions.geometry import last_item_col, n_vertices_col, usable_col
 from topomend.operators.filters import linkable_segments
 from topomend.operators.noding import (
     DEFAULT_GRID, NODE_REFINE, arcs_from_edges, line_parts, node_flags, part_length_col, part_segments,
@@ -59,7 +59,7 @@ def road_topology(connector_lines: DataFrame, road_segments: DataFrame, road_edg
     )
     segs = cut_lineage(part_segments(lines.select("line_id", "u")))
     edges = cut_lineage(sub_edges(segs, split_points(segs)))
-    ends = lines.select(F.explode(F.array(F.get("u", 0), F.get("u", -1))).alias("e")).select(
+    ends = lines.select(F.explode(F.array(F.get("u", 0), last_item_col("u"))).alias("e")).select(
         F.struct((F.col("e.X") * NODE_REFINE).alias("FX"), (F.col("e.Y") * NODE_REFINE).alias("FY")).alias("N")
     )
     nodes = node_flags(edges, ends)

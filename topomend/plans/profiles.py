@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topomend.functions.geometry import (
-    all_vertices_col, bbox_cols, explode_rings, explode_segments, first_vertex_col, n_vertices_col,
+    all_vertices_col, bbox_cols, explode_rings, explode_segments, first_vertex_col, last_item_col, n_vertices_col,
     ring_length_col, ring_signed_area_col,
 )
 from topomend.operators.filters import (
@@ -182,7 +182,7 @@ def geometry_problems_col(table: str, geom="geom", srid: int = DEFAULT_SRID) ->
     )
     unclosed = is_poly & F.exists(
         rings,
-        lambda r: (F.size(r) > 0) & ((F.get(r, 0)["x"] != F.get(r, -1)["x"]) | (F.get(r, 0)["y"] != F.get(r, -1)["y"])),
+        lambda r: (F.size(r) > 0) & ((F.get(r, 0)["x"] != last_item_col(r)["x"]) | (F.get(r, 0)["y"] != last_item_col(r)["y"])),
     )
     checks = F.array(
         F.when(g["srid"].isNull() | (g["srid"] != srid), F.lit("wrong_srid")),
@@ -328,7 +328,7 @@ def water_area_rings(spark: SparkSession, root: str) -> DataFrame:
     w = read_layer(spark, root, "water_areas", ["id", "geom"]).filter(F.col("geom").isNotNull())
     rings = explode_rings(w, ["id"], "geom")
     r = F.col("r")
-    closed = (F.size(r) > 0) & (F.get(r, 0)["x"] == F.get(r, -1)["x"]) & (F.get(r, 0)["y"] == F.get(r, -1)["y"])
+    closed = (F.size(r) > 0) & (F.get(r, 0)["x"] == last_item_col(r)["x"]) & (F.get(r, 0)["y"] == last_item_col(r)["y"])
     return rings.select(
         "id", F.col("part").cast("int"), F.col("ring").cast("int"), F.size(r).cast("int").alias("n_vertices"),
         F.coalesce(closed, F.lit(False)).alias("closed"), ring_length_col(r).alias("length"),
