@@ -35,12 +35,12 @@ def layer(spark, rows, extra=()):
 
 
 def _norm(value):
-    if isinstance(value, (list, tuple, np.ndarray)):
-        return tuple(_norm(x) for x in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in value.items()))
     if hasattr(value, "asDict"):
         return _norm(value.asDict())
+    if isinstance(value, dict):
+        return tuple(_norm(x) for _, x in sorted(value.items()))
+    if isinstance(value, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in value)
     if isinstance(value, pd.Timestamp):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
