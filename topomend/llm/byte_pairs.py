@@ -31,7 +31,7 @@ SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACES}\p{{L}}\p{{N}}]+"
           rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 #: Pieces and words whose ids are remembered by a task at a time.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 NONE = 1 << 62
 
