@@ -78,3 +78,11 @@ def test_number_rows_is_consecutive(spark):
     df = spark.range(0, 1000).selectExpr("id * 7 % 1000 AS k").repartition(7)
     got = [r.id for r in number_rows(df, ["k"], "id").orderBy("k").collect()]
     assert got == list(range(1, 1001))
+
+
+def test_slanted_blocks_have_no_hole_of_their_own(spark):
+    """Four equal blocks on slanted streets: the outer boundary of them all is a hole of none."""
+    at = lambda i, j: (8 * i - 3 * j, 3 * i + 8 * j)
+    streets = [[at(0, j), at(2, j)] for j in range(3)] + [[at(i, 0), at(i, 2)] for i in range(3)]
+    faces, _, _ = run(spark, BASE_S[:0] + [(1, [(500, 0), (510, 0)], "1")], [(1, [(500, 2), (510, 2)])], streets)
+    assert faces == [(73.0, 0)] * 4

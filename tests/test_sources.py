@@ -25,14 +25,17 @@ def test_connector_parsing_accepts_and_rejects(spark):
         (6, '{"type":"LineString","coordinates":[]}'),
         (7, '{"type":"LineString","coordinates":[[1,2]]}'),
         (8, '{"type":"LineString","coordinates":[[1,2,3,4],[5,6]]}'),
+        (9, '{"type":"LineString","coordinates":[["1","2"],["3","4"]]}'),
+        (10, '{"type":"LineString","coordinates":[[true,2],[3,4]]}'),
+        (11, '{"type":"LineString","coordinates":[[1,2.5],[3e2,4]]}'),
     ]
     parsed = parse_connectors(spark.createDataFrame(rows, CONN))
     reasons = {r.gid: r.reason for r in parsed.rejected.collect()}
     assert reasons == {3: "invalid_json", 4: "bad_type", 5: "bad_type", 6: "bad_coordinates",
-                       7: "bad_coordinates", 8: "bad_coordinates"}
+                       7: "bad_coordinates", 8: "bad_coordinates", 9: "bad_coordinates", 10: "bad_coordinates"}
     verts = sorted(tuple(r) for r in connector_vertex_rows(parsed.lines).collect())
     assert verts == [(1, 0, 0, 1.0, 2.0), (1, 0, 1, 3.0, 4.0), (2, 0, 0, 1.0, 2.0), (2, 0, 1, 3.0, 4.0),
-                     (2, 1, 0, 5.0, 6.0), (2, 1, 1, 8.0, 9.0)]
+                     (2, 1, 0, 5.0, 6.0), (2, 1, 1, 8.0, 9.0), (11, 0, 0, 1.0, 2.5), (11, 0, 1, 300.0, 4.0)]
 
 
 def test_schema_check_fails_on_mistyped_column():
@@ -87,3 +90,16 @@ def test_merge_twice_changes_nothing(spark):
     second = merge_geometry(spark, root, "t", src, ["id", "k"])
     assert second.filter(F.col("changed")).count() == 0
     assert store.read_published(spark, root, "t").count() == 3
+
+
+def test_snap_job_restarts_after_an_unfinished_backup(spark, data_dir):
+    L = read_layers(spark, f"{data_dir}/sf0.001", "breaklines", "contours")
+    out = new_work_dir(spark, "restart")
+    with pytest.raises(JobStopped):
+        run_snap_job(spark, "breaklines", L, out, stop_after="started")
+    store.backup_tables(spark, {"breaklines": L["breaklines"].limit(3)}, out)  # what the stop left half done
+    result = run_snap_job(spark, "breaklines", L, out)
+    assert spark.read.parquet(store.backup_path(out, "breaklines")).count() == L["breaklines"].count()
+    assert result.features.count() == L["breaklines"].count()
+    with pytest.raises(store.BackupExists):
+        run_snap_job(spark, "breaklines", L, out)

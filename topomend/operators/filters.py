@@ -38,9 +38,9 @@ def culverts(structures: DataFrame) -> DataFrame:
     return select_by_code(structures, "structure_type", include=[CULVERT])
 
 
-def linkable_segments(road_segments: DataFrame) -> DataFrame:
-    """Road centrelines that may be linked to edges: any non-null type but '6' and '7'."""
-    return select_by_code(road_segments, "segment_type", exclude=UNLINKED_SEGMENT_TYPES)
+def linkable_segments(road_segments: DataFrame, exclude_types=UNLINKED_SEGMENT_TYPES) -> DataFrame:
+    """Road centrelines that may be linked to edges: any non-null type but ``exclude_types``."""
+    return select_by_code(road_segments, "segment_type", exclude=exclude_types)
 
 
 def snappable_edge_reasons(road_edges: DataFrame, road_links: DataFrame, road_segments: DataFrame) -> DataFrame:

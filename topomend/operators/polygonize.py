@@ -17,8 +17,8 @@ and the linework is never gathered in one place:
    only the cycles that held them are relabelled, once.
 4. Counter-clockwise cycles are shells; clockwise ones are holes (or the
    outer boundary of a connected piece). A hole goes to the smallest shell
-   that contains one of its points, found with a grid join on the shells'
-   boxes and a ray-crossing count against the shell's segments.
+   whose box strictly holds its own and that contains one of its points, found
+   with a grid join on the shells' boxes and a ray-crossing count against the shell's segments.
 """
 
 from __future__ import annotations
@@ -152,10 +152,13 @@ def faces_from_arcs(arcs: DataFrame, unit: float, cell: float = HOLE_CELL) -> di
     shells = cycles.filter(F.col("area") > 0)
     holes = cycles.filter(F.col("area") < 0)
 
-    # Candidate shells whose box holds a point of the hole.
+    # Candidate shells whose box holds the whole box of the hole. The outer boundary of a piece has the box of its
+    # own outermost faces on some side, so it never becomes a hole of one of them.
     hp = holes.select(F.col("lab").alias("hole"), F.col("p.FX").alias("px"), F.col("p.FY").alias("py"),
                       F.floor(F.col("p.FX") / cell).cast("long").alias("_hcx"),
-                      F.floor(F.col("p.FY") / cell).cast("long").alias("_hcy"))
+                      F.floor(F.col("p.FY") / cell).cast("long").alias("_hcy"),
+                      F.col("min_fx").alias("_x0"), F.col("min_fy").alias("_y0"),
+                      F.col("max_fx").alias("_x1"), F.col("max_fy").alias("_y1"))
     sb = shells.select(F.col("lab").alias("shell"), F.col("area").alias("shell_area"),
                        "min_fx", "min_fy", "max_fx", "max_fy")
     sb = sb.withColumn("_scx", F.explode(F.sequence(F.floor(F.col("min_fx") / cell).cast("long"),
@@ -163,8 +166,8 @@ def faces_from_arcs(arcs: DataFrame, unit: float, cell: float = HOLE_CELL) -> di
         .withColumn("_scy", F.explode(F.sequence(F.floor(F.col("min_fy") / cell).cast("long"),
                                                  F.floor(F.col("max_fy") / cell).cast("long"))))
     cand = hp.join(sb, (hp["_hcx"] == sb["_scx"]) & (hp["_hcy"] == sb["_scy"])
-                   & (hp["px"] > sb["min_fx"]) & (hp["px"] < sb["max_fx"])
-                   & (hp["py"] > sb["min_fy"]) & (hp["py"] < sb["max_fy"]))
+                   & (hp["_x0"] > sb["min_fx"]) & (hp["_x1"] < sb["max_fx"])
+                   & (hp["_y0"] > sb["min_fy"]) & (hp["_y1"] < sb["max_fy"]))
     cand = cand.select("hole", "px", "py", "shell", "shell_area")
     shell_segs = hl.join(shells.select(F.col("lab").alias("shell")), hl["lab"] == F.col("shell")).select(
         "shell", F.explode(F.zip_with(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topomend.functions.geometry import last_item_col, n_vertices_col, usable_col
-from topomend.operators.filters import linkable_segments
+from topomend.operators.filters import UNLINKED_SEGMENT_TYPES, linkable_segments
 from topomend.operators.noding import (
     DEFAULT_GRID, NODE_REFINE, arcs_from_edges, line_parts, node_flags, part_length_col, part_segments,
     split_points, sub_edges, to_xy,
@@ -80,14 +80,15 @@ def face_lines(topo: RoadTopology) -> DataFrame:
         .select("face", "source", "source_id", (F.col("_x") == 1).alias("exact"))
 
 
-def link_pairs(topo: RoadTopology, road_segments: DataFrame, match: str = "lineage") -> DataFrame:
+def link_pairs(topo: RoadTopology, road_segments: DataFrame, match: str = "lineage",
+               exclude_types=UNLINKED_SEGMENT_TYPES) -> DataFrame:
     """(segment_id, edge_id, face, face_area, face_min_x, face_min_y), one row per shared face."""
     fl = face_lines(topo)
     if match == "geometric":
         fl = fl.filter("exact")
     elif match != "lineage":
         raise ValueError("match must be 'lineage' or 'geometric'")
-    ok = linkable_segments(road_segments).select(F.col("id").alias("segment_id")).distinct()
+    ok = linkable_segments(road_segments, exclude_types).select(F.col("id").alias("segment_id")).distinct()
     seg = fl.filter(F.col("source") == "road_segments").select("face", F.col("source_id").alias("segment_id")) \
         .join(ok, "segment_id", "left_semi")
     edg = fl.filter(F.col("source") == "road_edges").select("face", F.col("source_id").alias("edge_id"))
@@ -119,9 +120,11 @@ def face_polygons(topo: RoadTopology, srid: int = DEFAULT_SRID) -> DataFrame:
     per_face = rr.groupBy("face").agg(F.array_sort(F.collect_list(F.struct("is_hole", "lab", "ring"))).alias("_r"))
     geom = F.struct(F.lit("polygon").alias("kind"), F.lit(srid).alias("srid"),
                     F.array(F.transform("_r", lambda r: r["ring"])).alias("parts"))
-    checked = F.when((geom["kind"] == "polygon") & (geom["srid"] == srid), geom).otherwise(
-        F.raise_error(F.lit("a face is not a polygon in the working reference system")))
-    return per_face.select("face", checked.alias("geom"))
+    sound = (F.col("area") > 0) & F.forall("_r", lambda r: (F.size(r["ring"]) >= 4)
+                                           & (F.get(r["ring"], 0) == F.try_element_at(r["ring"], F.lit(-1))))
+    checked = F.when(sound, geom).otherwise(F.raise_error(F.concat(
+        F.lit("not a polygon with closed rings and a positive area: face "), F.col("face").cast("string"))))
+    return per_face.join(topo.faces.select("face", "area"), "face").select("face", checked.alias("geom"))
 
 
 @dataclass
@@ -143,16 +146,18 @@ def other_srid_rows(road_segments: DataFrame, road_edges: DataFrame, srid: int =
 
 def run_link_job(spark: SparkSession, root: str, out_root: str, grid: float = DEFAULT_GRID,
                  srid: int = DEFAULT_SRID, match: str = "lineage",
-                 layers: dict[str, DataFrame] | None = None) -> LinkResult:
+                 layers: dict[str, DataFrame] | None = None,
+                 exclude_types=UNLINKED_SEGMENT_TYPES) -> LinkResult:
     """Import connectors, link road edges and write links, unlinked edges and reports under ``out_root``.
 
     ``layers`` may supply the road_segments and road_edges to link (for
     example freshly snapped ones); by default they are read from ``root``.
+    ``exclude_types`` are the segment types that never get edges.
     """
     imp = import_connectors(spark, table_path(root, "connectors"), f"{out_root}/connectors", srid)
     L = layers or read_layers(spark, root, "road_segments", "road_edges")
     topo = road_topology(imp.lines, L["road_segments"], L["road_edges"], grid, srid)
-    links = number_links(link_pairs(topo, L["road_segments"], match))
+    links = number_links(link_pairs(topo, L["road_segments"], match, exclude_types))
     polys = face_polygons(topo, srid)
     links_out = f"{out_root}/links"
     links.join(polys, "face").select("id", "segment_id", "edge_id", "geom", "face_area", "face_min_x",

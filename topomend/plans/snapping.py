@@ -100,7 +100,7 @@ def run_snap_job(spark: SparkSession, job: str, layers: dict[str, DataFrame], ou
                  tolerance: float = DEFAULT_TOLERANCE, cell_size: float = DEFAULT_CELL_SIZE) -> SnapResult:
     """Run one snap job into a versioned store and return the published layers.
 
-    Steps: check contour Z, back up both inputs, write points, write
+    Steps: check contour Z, record the start, back up both inputs, write points, write
     snapped features, write snapped contours, publish. ``stop_after`` names
     a step after which the run raises ``JobStopped`` (used to prove that a
     restart resumes cleanly).
@@ -121,7 +121,13 @@ def run_snap_job(spark: SparkSession, job: str, layers: dict[str, DataFrame], ou
             raise JobStopped(f"stopped after {step}")
 
     if "backup" not in done:
-        store.backup_tables(spark, {job: features, "contours": contours}, out_root, replace=replace)
+        # The run is on record before its first write, and only once no earlier backup is in the way. A backup found
+        # by a restart is then its own unfinished one.
+        if "started" not in done:
+            if not replace:
+                store.require_no_backup(spark, [job, "contours"], out_root)
+            finish("started")
+        store.backup_tables(spark, {job: features, "contours": contours}, out_root, replace=True)
         finish("backup")
 
     if "points" not in done:

@@ -26,6 +26,8 @@ from topomend.schema import DEFAULT_SRID, LAYER_SCHEMAS
 from topomend.sources.layers import check_schema
 
 LINE_TYPES = ("LineString", "MultiLineString")
+#: Stored type of coordinates that are numbers throughout; text and booleans would convert to numbers when read.
+NUMBERS_ONLY = r"^(ARRAY<)+(BIGINT|DECIMAL\(\d+,\d+\)|FLOAT|DOUBLE)>+$"
 
 
 @dataclass
@@ -52,8 +54,10 @@ def parse_connectors(connectors: DataFrame, srid: int = DEFAULT_SRID) -> Connect
     single = F.try_variant_get(v, "$.coordinates", "array<array<double>>")
     multi = F.try_variant_get(v, "$.coordinates", "array<array<array<double>>>")
     lines = F.when(gtype == "LineString", F.array(single)).when(gtype == "MultiLineString", multi)
-    parsed = df.select("*", v.isNull().alias("_bad_json"), gtype.alias("_type"), lines.alias("_lines"))
-    ok_coords = F.col("_lines").isNotNull() & (F.size("_lines") >= 1) & F.forall("_lines", _positions_ok)
+    stored = F.schema_of_variant(F.try_variant_get(v, "$.coordinates", "variant"))
+    parsed = df.select("*", v.isNull().alias("_bad_json"), gtype.alias("_type"), lines.alias("_lines"),
+                       stored.rlike(NUMBERS_ONLY).alias("_numbers"))
+    ok_coords = F.coalesce("_numbers", F.lit(False)) & F.col("_lines").isNotNull() & (F.size("_lines") >= 1) & F.forall("_lines", _positions_ok)
     reason = (
         F.when(F.col("_bad_json"), F.lit("invalid_json"))
         .when(F.col("_type").isNull() | ~F.col("_type").isin(*LINE_TYPES), F.lit("bad_type"))

@@ -52,6 +52,13 @@ def backup_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/backup/{table}_bk"
 
 
+def require_no_backup(spark: SparkSession, names: list[str], root: str) -> None:
+    """Fail with ``BackupExists`` if any of the tables has a backup below ``root``."""
+    clash = [n for n in names if path_exists(spark, backup_path(root, n))]
+    if clash:
+        raise BackupExists(f"backup already exists for {', '.join(sorted(clash))}; pass replace=True")
+
+
 def backup_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                   replace: bool = False) -> list[dict]:
     """Copy whole tables to ``backup/<name>_bk``.
@@ -61,11 +68,9 @@ def backup_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     per table with the target and whether an earlier backup was replaced.
     """
     targets = {name: backup_path(root, name) for name in tables}
-    existing = {name: path_exists(spark, p) for name, p in targets.items()}
     if not replace:
-        clash = [n for n, e in existing.items() if e]
-        if clash:
-            raise BackupExists(f"backup already exists for {', '.join(sorted(clash))}; pass replace=True")
+        require_no_backup(spark, list(tables), root)
+    existing = {name: path_exists(spark, p) for name, p in targets.items()}
     out = []
     for name, df in tables.items():
         df.write.mode("overwrite" if replace else "errorifexists").parquet(targets[name])
