@@ -15,7 +15,7 @@ space, and uses pivots where documents are close:
    linked or alone.
 
 Equal sets count as one throughout, and cells hold ids, never texts. All links between different texts are
-found, at least as a chain: a region whose documents are linked already isn't divided further.
+found, at least as a chain: a cell whose documents are linked already needs no further look.
 """
 
 from __future__ import annotations
@@ -154,23 +154,22 @@ def _split(regions: DataFrame, sets: DataFrame, least: Fraction) -> tuple[DataFr
 def link_sets(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """(node, component) of all sets that are linked, from the cells' members (cell, set_id)."""
     near = F.col("same") * least.denominator >= F.col("either") * least.numerator
-    # Most sets have one pivot in nearly all of their cells; that link comes first and settles most regions.
+    # Most sets have one pivot in nearly all of their cells; that link comes first and settles most cells.
     pivots = members.groupBy("cell").agg(F.min("set_id").alias("pivot"))
     often = members.join(pivots, "cell").filter("set_id <> pivot").groupBy("set_id", "pivot").count()
     first = often.groupBy("set_id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
     edges = cut_lineage(_distances(first.select(F.col("set_id").alias("a"), "b"), sets).filter(near).select("a", "b"))
-    regions = _regions(members)
     while True:
         linked = cut_lineage(connected_components(edges))
-        named = regions.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left") \
+        named = members.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left") \
             .withColumn("component", F.coalesce("component", "set_id"))
-        unsettled = named.groupBy("region").agg(F.min("component").alias("c"), F.max("component").alias("d")).filter("c <> d")
-        regions = cut_lineage(regions.join(unsettled.select("region"), "region"))
-        if regions.isEmpty():
+        unsettled = named.groupBy("cell").agg(F.min("component").alias("c"), F.max("component").alias("d")).filter("c <> d")
+        members = cut_lineage(members.join(unsettled.select("cell"), "cell"))
+        if members.isEmpty():
             return linked
-        pairs, cells_shared = _split(regions, sets, least)
+        pairs, members = _split(cut_lineage(_regions(members)), sets, least)
         edges = cut_lineage(edges.unionByName(_distances(pairs, sets).filter(near).select("a", "b")))
-        regions = _regions(cut_lineage(cells_shared))
+        members = cut_lineage(members)
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, least: Fraction = Fraction(4, 5), key: str = "doc_id",
