@@ -11,8 +11,8 @@ space, and uses pivots where documents are close:
 2. Cells that share documents make up regions, and no link leads out of a region. Each region has a pivot, the
    document nearest to what most of the region has in common. Exact distances to it link documents; the
    triangle inequality, applied to the differences from that centre, tells which of the others can still be
-   close to each other. Those meet in smaller regions, with a pivot each, until all documents of a region are
-   linked or alone.
+   close to each other. Those meet in smaller regions, with a pivot each, until a region is small enough to be
+   compared as a whole, or its documents are linked or alone.
 
 Equal sets count as one throughout, and cells hold ids, never texts. All links between different texts are
 found, at least as a chain: a cell whose documents are linked already needs no further look.
@@ -24,6 +24,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ from topomend.session import cut_lineage, new_work_dir
 
 #: Each size class reaches to this times its least size.
 CLASS = 1.6
+#: A region of so many different sets or fewer isn't divided further but compared in one task.
+LEAF = 512
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,6 +154,43 @@ def _split(regions: DataFrame, sets: DataFrame, least: Fraction) -> tuple[DataFr
     return rest.select(F.col("set_id").alias("a"), F.col("z.set_id").alias("b")), ranked.unionByName(central)
 
 
+def links_within(grams: list[np.ndarray], least: Fraction) -> np.ndarray:
+    """For each of a few sets, the first one that it is linked with, directly or over others."""
+    values, at, seen = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    sizes = np.array([len(g) for g in grams], dtype=np.int64)
+    row, shared = np.repeat(np.arange(len(grams)), sizes), seen > 1
+    column = np.cumsum(shared) - 1
+    used = shared[at]
+    row, column = row[used], column[at[used]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    same = np.zeros((len(grams), len(grams)))
+    for first in range(0, int(shared.sum()), 4096):  # a bounded part of the n-grams at a time
+        a, b = np.searchsorted(column, (first, first + 4096))
+        part = np.zeros((len(grams), 4096), dtype=np.float32)
+        part[row[a:b], column[a:b] - first] = 1
+        same += part @ part.T
+    linked = same * least.denominator >= (sizes[:, None] + sizes - same) * least.numerator
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(grams))
+    while True:
+        new = np.where(linked, label, len(grams)).min(axis=1)
+        if (new == label).all():
+            return label
+        label = new
+
+
+def _leaves(regions: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """Links (a, b) within regions of ``LEAF`` sets or fewer, each compared as a whole in one task."""
+
+    def compare(region: pd.DataFrame) -> pd.DataFrame:
+        first = links_within([np.asarray(g) for g in region["grams"]], least)
+        ids = region["set_id"].to_numpy()
+        return pd.DataFrame({"a": ids, "b": ids[first]})[first != np.arange(len(ids))]
+
+    return regions.join(sets, "set_id").groupBy("region").applyInPandas(compare, "a long, b long")
+
+
 def link_sets(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """(node, component) of all sets that are linked, from the cells' members (cell, set_id)."""
     near = F.col("same") * least.denominator >= F.col("either") * least.numerator
@@ -167,9 +207,15 @@ def link_sets(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame
         members = cut_lineage(members.join(unsettled.select("cell"), "cell"))
         if members.isEmpty():
             return linked
-        pairs, members = _split(cut_lineage(_regions(members)), sets, least)
+        regions = _regions(members)
+        sizes = regions.groupBy("region").agg(F.count("*").alias("n"))
+        regions = cut_lineage(regions.join(sizes, "region"))
+        edges = edges.unionByName(_leaves(regions.filter(F.col("n") <= LEAF).drop("n"), sets, least))
+        large = regions.filter(F.col("n") > LEAF).drop("n")
+        if large.isEmpty():
+            return connected_components(edges)
+        pairs, members = _split(large, sets, least)
         edges = cut_lineage(edges.unionByName(_distances(pairs, sets).filter(near).select("a", "b")))
-        members = cut_lineage(members)
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, least: Fraction = Fraction(4, 5), key: str = "doc_id",
