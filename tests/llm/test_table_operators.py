@@ -50,7 +50,7 @@ def brute_groups(rows, words, least):
     return {i: (len(s), root(i)) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("words,least,leaf", [(3, Fraction(9, 10), 512), (5, Fraction(4, 5), 3)])
+@pytest.mark.parametrize("words,least,leaf", [(3, Fraction(9, 10), 3072), (5, Fraction(4, 5), 3)])
 def test_near_copies_equal_brute_force(spark, monkeypatch, words, least, leaf):
     monkeypatch.setattr(near_copies, "LEAF", leaf)  # 3: regions are divided as large ones are
     rng = random.Random(words)

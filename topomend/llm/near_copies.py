@@ -36,7 +36,7 @@ from topomend.session import cut_lineage, new_work_dir
 #: Each size class reaches to this times its least size.
 CLASS = 1.6
 #: A region of so many different sets or fewer isn't divided further but compared in one task.
-LEAF = 512
+LEAF = 3072
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,13 +164,14 @@ def links_within(grams: list[np.ndarray], least: Fraction) -> np.ndarray:
     row, column = row[used], column[at[used]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    same = np.zeros((len(grams), len(grams)))
+    same = np.zeros((len(grams), len(grams)), dtype=np.float32)
     for first in range(0, int(shared.sum()), 4096):  # a bounded part of the n-grams at a time
         a, b = np.searchsorted(column, (first, first + 4096))
         part = np.zeros((len(grams), 4096), dtype=np.float32)
         part[row[a:b], column[a:b] - first] = 1
         same += part @ part.T
-    linked = same * least.denominator >= (sizes[:, None] + sizes - same) * least.numerator
+    # same / (a + b - same) >= p / q, in whole numbers
+    linked = same.astype(np.int64) * (least.denominator + least.numerator) >= (sizes[:, None] + sizes) * least.numerator
     np.fill_diagonal(linked, True)
     label = np.arange(len(grams))
     while True:
