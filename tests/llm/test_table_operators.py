@@ -69,6 +69,25 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, words, least, leaf):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows, words, least)
 
 
+def test_linked_sets_share_a_cell_and_pass_its_sketches():
+    rng, least = np.random.default_rng(5), Fraction(4, 5)
+    for size in [*range(1, 40), 90, 400, 5000]:
+        own = rng.integers(1, 1 << 62, size, dtype=np.uint64)
+        other = rng.integers(1, 1 << 62, size, dtype=np.uint64)
+        lost = (size - 1) // 9 if size % 2 else size // 5  # replace a ninth, or only leave out a fifth
+        pair = [np.unique(own), np.unique(np.concatenate([own[lost:], other[:lost if size % 2 else 0]]))]
+        sizes = np.array([len(x) for x in pair])
+        grams = np.concatenate(pair)
+        names, counts = near_copies.cells(grams, sizes, least)
+        assert set(names[:counts[0]]) & set(names[counts[0]:])
+        a, b = near_copies.possible_links(np.zeros(2, np.int64), sizes, *near_copies.sketches(grams, sizes), least)
+        assert (a.tolist(), b.tolist()) == ([0], [1])
+        apart = np.concatenate([pair[0], other])
+        sizes = np.array([len(pair[0]), size])
+        a, _ = near_copies.possible_links(np.zeros(2, np.int64), sizes, *near_copies.sketches(apart, sizes), least)
+        assert size < 40 or size > 400 or not len(a)
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies.near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -5,10 +5,12 @@ other and from any pivot, so pivots alone can't tell regions apart. The join the
 space, and uses pivots where documents are close:
 
 1. Sets within distance r differ in at most ``r / (2 - r)`` of their summed sizes. N-grams are dealt by hash into
-   one part more than that number, so that two such sets agree wholly in some part. Documents with equal
-   n-grams in a part meet in a cell. The number of parts depends on the size class; a document near the edge
-   of its class is replicated to the next.
-2. Cells that share documents make up regions, and no link leads out of a region. Each region has a pivot, the
+   more parts than that number, so that two such sets agree wholly in some parts. Documents with equal
+   n-grams in a part meet in a cell. Empty parts say nothing, and there are enough parts for two sets to agree
+   in a filled one too; only a set with very many empty parts goes to the cells of these. The number of parts
+   depends on the size class; a document near the edge of its class is replicated to the next.
+2. Within a cell, short sketches tell which documents differ too much to be linked. The others make up regions,
+   over all cells, and no link leads out of a region. Each region has a pivot, the
    document nearest to what most of the region has in common. Exact distances to it link documents; the
    triangle inequality, applied to the differences from that centre, tells which of the others can still be
    close to each other. Those meet in smaller regions, with a pivot each, until a region is small enough to be
@@ -35,8 +37,12 @@ from topomend.session import cut_lineage, new_work_dir
 
 #: Each size class reaches to this times its least size.
 CLASS = 1.6
+#: One part in so many is there to make up for empty ones.
+SPARE = 5
 #: A region of so many different sets or fewer isn't divided further but compared in one task.
 LEAF = 3072
+#: The longest sketch, in words of 64 bits. Sketches of sets with far more n-grams than bits can't tell them apart.
+SKETCH = 64
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,20 +76,22 @@ def set_ids(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def size_classes(least: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The least set size of each class, and the number of parts that the class needs."""
+def size_classes(least: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The least set size of each class, in how many n-grams two linked sets of it can differ, and its parts."""
     starts = [1]
     while starts[-1] < 1 << 40:
         starts.append(max(starts[-1] + 1, int(starts[-1] * CLASS)))
     # Class k compares sets of which the smaller lies in [starts[k], starts[k + 1]).
     r = 1 - least
-    parts = [int((top - 1 + int((top - 1) / least)) * r / (2 - r)) + 1 for top in starts[1:]]
-    return np.array(starts, dtype=np.int64), np.array(parts, dtype=np.int64)
+    apart = np.array([int((top - 1 + int((top - 1) / least)) * r / (2 - r)) for top in starts[1:]], dtype=np.int64)
+    return np.array(starts, dtype=np.int64), apart, apart + apart // SPARE + 2
 
 
 def cells(grams: np.ndarray, sizes: np.ndarray, least: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Names of the cells of each set, in a row, and their number for each set."""
-    starts, parts = size_classes(least)
+    starts, apart, parts = size_classes(least)
+    # A set of this size differs from a linked one in so many n-grams at most.
+    reach = np.floor(sizes * float((1 + 1 / least) * (1 - least) / (1 + least)) + 1e-6).astype(np.int64)
     own = np.searchsorted(starts, sizes, side="right") - 1
     # Also the class below, if a set of that class can be close enough.
     reaches = (own > 0) & (sizes * float(least) <= starts[own] - 1 + 1e-6)
@@ -98,8 +106,12 @@ def cells(grams: np.ndarray, sizes: np.ndarray, least: Fraction) -> tuple[np.nda
         np.add.at(part, first[d] + (mix(g) % m[d].astype(np.uint64)).astype(np.int64), mix(g ^ np.uint64(0xABCDEF)))
         row = np.repeat(np.arange(len(sizes)), m)
         index = (np.arange(len(row)) - first[row]).astype(np.uint64)
-        names.append(mix(part + mix(index * np.uint64(4096) + level[row].astype(np.uint64))))
-        rows.append(row)
+        filled = part != 0
+        empty = m - np.bincount(row[filled], minlength=len(sizes))
+        # Agreeing parts outnumber a set's empty ones: then two linked sets agree in a filled part.
+        told = filled | (m - np.minimum(reach, apart[np.maximum(level, 0)]) <= empty)[row]
+        names.append(mix(part + mix(index * np.uint64(4096) + level[row].astype(np.uint64)))[told])
+        rows.append(row[told])
     row = np.concatenate(rows)
     order = np.argsort(row, kind="stable")
     return np.concatenate(names)[order].view(np.int64), np.bincount(row, minlength=len(sizes))
@@ -113,10 +125,91 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", same.alias("same"), (F.size("x") + F.size("y") - same).alias("either"))
 
 
-def _regions(shared: DataFrame) -> DataFrame:
-    """(set_id, region): sets that have a cell in common, directly or over others, share a region."""
-    pivots = shared.groupBy("cell").agg(F.min("set_id").alias("b"))
-    return connected_components(shared.join(pivots, "cell").select(F.col("set_id").alias("a"), "b")) \
+def sketches(grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A bit or more for each n-gram of each set, and the number of 64-bit words of each sketch, a power of two.
+
+    Each bit is the parity of the n-grams dealt to it. So two sketches differ in no more bits than their sets do in
+    n-grams, also after one is folded to the length of the other.
+    """
+    widths = 1 << np.ceil(np.log2(np.clip(sizes / 64, 1, SKETCH))).astype(np.int64)
+    first = np.cumsum(widths) - widths
+    bits = np.zeros(int(widths.sum()), dtype=np.uint64)
+    at, row = mix(grams ^ np.uint64(0x5BD1E995)), np.repeat(np.arange(len(sizes)), sizes)
+    word = (at >> np.uint64(6)) & (widths[row] - 1).astype(np.uint64)
+    np.bitwise_xor.at(bits, first[row] + word.astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
+    return bits, widths
+
+
+def possible_links(cell: np.ndarray, sizes: np.ndarray, bits: np.ndarray, widths: np.ndarray,
+                   least: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Rows (a, b) that connect all sets of a cell whose sketches allow a link; rows are in the order of ``cell``."""
+    begins = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+    counts = np.diff(np.r_[begins, len(cell)])
+    shortest, first = np.repeat(np.minimum.reduceat(widths, begins), counts), np.cumsum(widths) - widths
+    left = np.repeat(begins + counts, counts) - np.arange(len(cell)) - 1  # rows of the cell that follow
+    apart = float((1 - least) / (1 + least))
+    found = []
+    for width in np.unique(shortest).tolist():
+        rows = np.flatnonzero(shortest == width)
+        folded = np.zeros((len(rows), width), dtype=np.uint64)
+        for part in range(0, int(widths[rows].max()), width):
+            there = widths[rows] > part
+            folded[there] ^= bits[first[rows[there], None] + part + np.arange(width)]
+        label, size, todo, step = np.arange(len(rows)), sizes[rows], np.arange(len(rows)), 0
+        while True:
+            step += 1
+            todo = todo[left[rows[todo]] >= step]
+            if not len(todo):
+                break
+            a = todo[label[todo] != label[todo + step]]
+            differ = np.bitwise_count(folded[a] ^ folded[a + step]).sum(axis=1)
+            a = a[differ <= (size[a] + size[a + step]) * apart + 1e-6]
+            if len(a):
+                found.append((rows[a], rows[a + step]))
+                low, high = np.minimum(label[a], label[a + step]), np.maximum(label[a], label[a + step])
+                label[high] = low
+                while (label[label] != label).any():
+                    label = label[label]
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+
+
+def _possible(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """Pairs (a, b) that connect all sets which share a cell of (cell, set_id) and may be linked."""
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        sketch = rows["sketch"].combine_chunks()
+        a, b = possible_links(rows["cell"].to_numpy(), rows["size"].to_numpy(), sketch.flatten().to_numpy().view(np.uint64),
+                              sketch.value_lengths().to_numpy().astype(np.int64), least)
+        ids = rows["set_id"].to_numpy()
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # rows of the last cell, which may go on in the next batch
+        for batch in batches:
+            if batch.num_rows:
+                held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+                cell = held["cell"].to_numpy()
+                begin = int(np.searchsorted(cell, cell[-1]))
+                if begin:
+                    yield links(held.slice(0, begin))
+                held = held.slice(begin)
+        if held:
+            yield links(held)
+
+    return members.join(sets.select("set_id", F.size("grams").cast("long").alias("size"), "sketch"), "set_id") \
+        .select("cell", "set_id", "size", "sketch").repartition("cell").sortWithinPartitions("cell") \
+        .mapInArrow(compare, "a long, b long").distinct()
+
+
+def _regions(shared: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """(set_id, region): sets that share a cell and may be linked, directly or over others, share a region.
+
+    A cell of more than ``LEAF`` sets goes to one region as it is.
+    """
+    counts = shared.groupBy("cell").agg(F.count("*").alias("n"), F.min("set_id").alias("b"))
+    small = shared.join(counts.filter(F.col("n") <= LEAF).select("cell"), "cell")
+    large = shared.join(counts.filter(F.col("n") > LEAF), "cell").select(F.col("set_id").alias("a"), "b")
+    return connected_components(_possible(small, sets, least).unionByName(large)) \
         .select(F.col("node").alias("set_id"), F.col("component").alias("region"))
 
 
@@ -199,7 +292,8 @@ def link_sets(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame
     pivots = members.groupBy("cell").agg(F.min("set_id").alias("pivot"))
     often = members.join(pivots, "cell").filter("set_id <> pivot").groupBy("set_id", "pivot").count()
     first = often.groupBy("set_id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
-    edges = cut_lineage(_distances(first.select(F.col("set_id").alias("a"), "b"), sets).filter(near).select("a", "b"))
+    couples = first.select(F.col("set_id").alias("cell"), F.explode(F.array("set_id", "b")).alias("set_id"))
+    edges = cut_lineage(_distances(_possible(couples, sets, least), sets).filter(near).select("a", "b"))
     while True:
         linked = cut_lineage(connected_components(edges))
         named = members.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left") \
@@ -208,7 +302,7 @@ def link_sets(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame
         members = cut_lineage(members.join(unsettled.select("cell"), "cell"))
         if members.isEmpty():
             return linked
-        regions = _regions(members)
+        regions = _regions(members, sets, least)
         sizes = regions.groupBy("region").agg(F.count("*").alias("n"))
         regions = cut_lineage(regions.join(sizes, "region"))
         edges = edges.unionByName(_leaves(regions.filter(F.col("n") <= LEAF).drop("n"), sets, least))
@@ -257,12 +351,14 @@ def near_copy_groups(docs: DataFrame, words: int = 5, least: Fraction = Fraction
         for whole in batches:
             for batch in text_slices(whole, "text"):
                 grams, sizes = shingle_sets(batch["text"], words)
-                yield pa.RecordBatch.from_arrays([batch["set_id"], list_column(grams.view(np.int64), sizes)],
-                                                 names=["set_id", "grams"])
+                bits, widths = sketches(grams, sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["set_id"], list_column(grams.view(np.int64), sizes), list_column(bits.view(np.int64), widths)],
+                    names=["set_id", "grams", "sketch"])
 
     docs.select("text").mapInArrow(texts_once, "set_id long, text string") \
         .join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.first("text").alias("text")) \
-        .mapInArrow(members_of, "set_id long, grams array<long>").write.parquet(f"{work}/sets")
+        .mapInArrow(members_of, "set_id long, grams array<long>, sketch array<long>").write.parquet(f"{work}/sets")
     linked = link_sets(members, spark.read.parquet(f"{work}/sets"), least)
     named = rows.select(key, "n_shingles", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))
