@@ -23,9 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(least, "u")
         new = cut_lineage(small.filter("v <> m").selectExpr("v AS u", "m AS v").unionByName(least.selectExpr("u", "m AS v"))
                           .distinct())
-        # A star has no node that is both a centre and hung on another.
-        if new.join(new.select(F.col("u").alias("v")), "v", "left_semi").isEmpty() \
-                and new.groupBy("u").count().filter("count > 1").isEmpty():
+        # A star has no node that is both a centre and hung on another, nor one that is hung twice.
+        ends = new.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("hung")),
+                                            F.struct(F.col("v").alias("node"), F.lit(0).alias("hung")))).alias("end")).select("end.*")
+        if ends.groupBy("node").agg(F.sum("hung").alias("n"), F.min("hung").alias("least")) \
+                .filter("n > 1 OR n = 1 AND least = 0").isEmpty():
             return new.select(F.col("u").alias("node"), F.col("v").alias("component")) \
                 .unionByName(new.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
         links = new
