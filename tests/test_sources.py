@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topomend.plans.snapping import JobStopped, run_snap_job, vertex_rows
+from topomend.plans.snapping import JobStopped, job_points, run_snap_job, vertex_rows
 from topomend.session import new_work_dir
 from topomend.sources import store
 from topomend.sources.connectors import connector_vertex_rows, parse_connectors
-from topomend.sources.layers import SchemaMismatch, check_schema, read_layers
+from topomend.sources.layers import SchemaMismatch, as_layer, check_schema, read_layers
 from topomend.sources.merge import init_table, merge_geometry
 
 CONN = T.StructType([T.StructField("GID", T.LongType()), T.StructField("GeoJSON", T.StringType())])
@@ -46,6 +46,18 @@ def test_schema_check_fails_on_mistyped_column():
         check_schema(stored, T.StructType([T.StructField("other", T.LongType())]), "t")
 
 
+def test_snap_points_of_tables_with_other_column_names(spark, data_dir):
+    L = read_layers(spark, f"{data_dir}/sf0.001", "breaklines", "contours")
+    names = {"id": "feature key", "geom": "shape"}
+    other = {t: df.withColumnsRenamed(names).withColumn("more", F.lit(1)) for t, df in L.items()}
+    mapped = {t: as_layer(df, t, names) for t, df in other.items()}
+    assert all(mapped[t].columns == L[t].columns for t in L)
+    points = lambda layers: sorted(map(tuple, job_points("breaklines", layers, layers["contours"]).collect()))
+    assert points(mapped) == points(L) != []
+    with pytest.raises(SchemaMismatch, match="geom"):
+        as_layer(other["contours"], "contours", {"id": "feature key"})
+
+
 def test_backup_guard_refuses_then_replaces(spark):
     root = new_work_dir(spark, "test_backup")
     a = spark.range(3).withColumnRenamed("id", "x")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topomend.schema import DEFAULT_SRID
+from topomend.schema import DEFAULT_SRID, VERTEX
 
 
 def _c(c) -> Column:
@@ -85,6 +85,18 @@ def geom_segments_col(geom="geom") -> Column:
     )
 
 
+def outline_segments_col(geom="geom") -> Column:
+    """As ``geom_segments_col``, with every polygon ring closed.
+
+    A ring that is closed already gets a segment of no length, which changes no point or crossing test.
+    """
+    g = _c(geom)
+    ends = F.transform(F.flatten(g["parts"]), lambda r: ring_segments_col(
+        F.concat(F.slice(r, F.greatest(F.size(r), F.lit(1)), 1), F.slice(r, 1, 1))))
+    segments = geom_segments_col(g)
+    return F.when(g["kind"] == "polygon", F.concat(segments, F.flatten(ends))).otherwise(segments)
+
+
 def ring_length_col(ring) -> Column:
     """2D length along the stored vertices of a ring or line part."""
     return F.aggregate(
@@ -171,12 +183,11 @@ def snap_ring_to_grid_col(ring, size: float, keep_z: bool = True) -> Column:
             (v["z"] if keep_z else F.lit(None).cast("double")).alias("z"),
         ),
     )
-    return F.filter(
-        rounded,
-        lambda v, i: (i == 0)
-        | (v["x"] != F.get(rounded, i - 1)["x"])
-        | (v["y"] != F.get(rounded, i - 1)["y"]),
-    )
+    before = F.concat(F.array(F.lit(None).cast(VERTEX)), rounded)
+    pairs = F.zip_with(rounded, before, lambda v, p: F.struct(v.alias("v"), p.alias("p")))
+    new = F.filter(pairs, lambda e: e["v"].isNotNull() & (
+        e["p"].isNull() | (e["v"]["x"] != e["p"]["x"]) | (e["v"]["y"] != e["p"]["y"])))
+    return F.transform(new, lambda e: e["v"])
 
 
 def orient(ax, ay, bx, by, cx, cy) -> Column:

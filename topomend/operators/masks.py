@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topomend.functions.geometry import all_vertices_col, bbox_cols, geom_segments_col
+from topomend.functions.geometry import all_vertices_col, bbox_cols, outline_segments_col
 from topomend.operators.spatial_join import DEFAULT_CELL_SIZE, cell_of, cover_cells
 
 
@@ -48,7 +48,7 @@ def covers_point_col(geom: Column, px: Column, py: Column, segs: Column | None =
     ``geom`` (columns), so that the test inside a higher-order function does
     not rebuild them for every point.
     """
-    segs = geom_segments_col(geom) if segs is None else segs
+    segs = outline_segments_col(geom) if segs is None else segs
     verts = all_vertices_col(geom) if verts is None else verts
     return (
         F.when(geom.isNull(), F.lit(False))

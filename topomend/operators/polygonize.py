@@ -31,6 +31,7 @@ from topomend.session import cut_lineage
 MAX_ROUNDS = 64
 # Grid cell for assigning holes, in node-grid units (250 m with the default grids).
 HOLE_CELL = 250_000_000.0
+BANDS_PER_CELL = 10
 
 
 def half_edges(arcs: DataFrame, unit: float) -> DataFrame:
@@ -168,13 +169,17 @@ def faces_from_arcs(arcs: DataFrame, unit: float, cell: float = HOLE_CELL) -> di
     cand = hp.join(sb, (hp["_hcx"] == sb["_scx"]) & (hp["_hcy"] == sb["_scy"])
                    & (hp["_x0"] > sb["min_fx"]) & (hp["_x1"] < sb["max_fx"])
                    & (hp["_y0"] > sb["min_fy"]) & (hp["_y1"] < sb["max_fy"]))
-    cand = cand.select("hole", "px", "py", "shell", "shell_area")
+    # A ray along +x only meets segments that span its y, so holes and segments of a shell meet by bands of y.
+    band = lambda y: F.floor(y / (cell / BANDS_PER_CELL)).cast("long")
+    cand = cand.select("hole", "px", "py", "shell", "shell_area", band(F.col("py")).alias("_band"))
     shell_segs = hl.join(shells.select(F.col("lab").alias("shell")), hl["lab"] == F.col("shell")).select(
         "shell", F.explode(F.zip_with(
             F.slice("verts", 1, F.size("verts") - 1), F.slice("verts", 2, F.size("verts") - 1),
             lambda a, b: F.struct(a["FX"].alias("x0"), a["FY"].alias("y0"), b["FX"].alias("x1"), b["FY"].alias("y1")),
-        )).alias("s"))
-    crossings = cand.join(shell_segs, "shell").filter(
+        )).alias("s")).filter("s.y0 <> s.y1")
+    shell_segs = shell_segs.withColumn("_band", F.explode(F.sequence(
+        band(F.least("s.y0", "s.y1")), band(F.greatest("s.y0", "s.y1")))))
+    crossings = cand.join(shell_segs, ["shell", "_band"]).filter(
         ((F.col("s.y0") > F.col("py")) != (F.col("s.y1") > F.col("py")))
         & (F.col("px") < F.col("s.x0") + (F.col("py") - F.col("s.y0")).cast("double")
            * (F.col("s.x1") - F.col("s.x0")).cast("double") / (F.col("s.y1") - F.col("s.y0")).cast("double"))

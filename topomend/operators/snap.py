@@ -111,9 +111,9 @@ def snap_edits(layer: DataFrame, points: DataFrame, key: str = "id", point_key:
     ring_keys = ["_k", "_row", "part", "ring"]
     point_cols = ["px", "py", "pz"]
 
-    # From here on every step groups by the feature key plus more columns, so
-    # one exchange on the key serves them all (and the final collect by key).
-    cand = cand.repartition("_k")
+    # From here on every step groups by the ring plus more columns, so one
+    # exchange on the ring serves them all, and a feature of many rings is spread.
+    cand = cand.repartition(*ring_keys)
 
     # Each candidate row offers its nearer valid end vertex (closing vertices
     # of closed rings excluded; they follow the first vertex).

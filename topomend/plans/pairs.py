@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topomend.functions.geometry import all_vertices_col, bbox_cols, geom_segments_col, orient
+from topomend.functions.geometry import all_vertices_col, bbox_cols, orient, outline_segments_col
 from topomend.operators.masks import covers_point_col
 from topomend.operators.spatial_join import box_join
 from topomend.sources.layers import read_layer
@@ -15,11 +15,16 @@ FEATURE_CELL = 1000.0
 
 
 def feature_boxes(layer: DataFrame, prefix: str) -> DataFrame:
-    """``<p>id``, ``<p>geom`` and the 2D box of every row with a geometry."""
+    """``<p>id``, ``<p>row`` (a hash of the geometry) and the 2D box of every row with a geometry."""
     return layer.filter(F.col("geom").isNotNull()).select(
-        F.col("id").alias(f"{prefix}id"), F.col("geom").alias(f"{prefix}geom"), *bbox_cols("geom", prefix),
-        geom_segments_col("geom").alias(f"{prefix}segs"), all_vertices_col("geom").alias(f"{prefix}verts"),
-    )
+        F.col("id").alias(f"{prefix}id"), F.xxhash64("geom").alias(f"{prefix}row"), *bbox_cols("geom", prefix))
+
+
+def feature_shapes(layer: DataFrame, prefix: str) -> DataFrame:
+    """``<p>id``, ``<p>row``, ``<p>geom`` and its segments and vertices, of every row with a geometry."""
+    return layer.filter(F.col("geom").isNotNull()).select(
+        F.col("id").alias(f"{prefix}id"), F.xxhash64("geom").alias(f"{prefix}row"), F.col("geom").alias(f"{prefix}geom"),
+        outline_segments_col("geom").alias(f"{prefix}segs"), all_vertices_col("geom").alias(f"{prefix}verts"))
 
 
 def box_pairs(left: DataFrame, right: DataFrame, cell: float = FEATURE_CELL) -> DataFrame:
@@ -60,7 +65,7 @@ def geometries_touch_col(a: str, b: str) -> Column:
     """Exact test that two geometries of any kind share at least one XY point.
 
     ``a`` and ``b`` are column prefixes with ``geom``, ``segs`` and ``verts``
-    columns (see ``feature_boxes``). Boundaries that cross or touch share a
+    columns (see ``feature_shapes``). Boundaries that cross or touch share a
     point; otherwise one must hold a vertex of the other (a point inside a
     polygon, a line or box inside a polygon, or a polygon inside a box).
     Holes are outside.
@@ -75,10 +80,15 @@ def geometries_touch_col(a: str, b: str) -> Column:
 
 
 def structure_water_area_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Structures paired with the water polygons they touch or lie in."""
-    st = feature_boxes(read_layer(spark, root, "structures", ["id", "geom"]), "a_")
-    wa = feature_boxes(read_layer(spark, root, "water_areas", ["id", "geom"]), "b_")
-    j = box_join(st, wa, ("a_min_x", "a_min_y", "a_max_x", "a_max_y"), ("b_min_x", "b_min_y", "b_max_x", "b_max_y"),
-                 FEATURE_CELL)
-    hit = j.filter(geometries_touch_col("a_", "b_"))
+    """Structures paired with the water polygons they touch or lie in.
+
+    Only ids and boxes go to the grid cells; geometries join the pairs whose boxes overlap.
+    """
+    st = read_layer(spark, root, "structures", ["id", "geom"])
+    wa = read_layer(spark, root, "water_areas", ["id", "geom"])
+    near = box_join(feature_boxes(st, "a_"), feature_boxes(wa, "b_"), ("a_min_x", "a_min_y", "a_max_x", "a_max_y"),
+                    ("b_min_x", "b_min_y", "b_max_x", "b_max_y"), FEATURE_CELL)
+    both = near.select("a_id", "a_row", "b_id", "b_row").distinct() \
+        .join(feature_shapes(st, "a_"), ["a_id", "a_row"]).join(feature_shapes(wa, "b_"), ["b_id", "b_row"])
+    hit = both.filter(geometries_touch_col("a_", "b_"))
     return hit.select(F.col("a_id").alias("structure_id"), F.col("b_id").alias("water_area_id")).distinct()

@@ -19,6 +19,7 @@ from topomend.operators.filters import (
     GROUND_LEVEL, culverts, ground_level, linkable_segments, snappable_edge_reasons,
 )
 from topomend.schema import DEFAULT_SRID, GEOMETRY_LAYERS, LAYER_SCHEMAS, REQUIRED_KINDS
+from topomend.session import cut_lineage
 from topomend.sources.layers import read_layer, read_layers
 
 # Known code lists of the coded attributes.
@@ -313,8 +314,8 @@ def densest_cells(spark: SparkSession, root: str, cell: float = DENSE_CELL, top:
         v = df.select(F.explode(all_vertices_col("geom")).alias("v"))
         frames.append(v.select(F.floor(F.col("v.x") / cell).cast("long").alias("cx"),
                                F.floor(F.col("v.y") / cell).cast("long").alias("cy")))
-    counts = _union(frames).groupBy("cx", "cy").agg(F.count("*").alias("n_vertices"))
-    cut = counts.orderBy(F.col("n_vertices").desc()).limit(top).agg(F.min("n_vertices")).collect()[0][0]
+    counts = cut_lineage(_union(frames).groupBy("cx", "cy").agg(F.count("*").alias("n_vertices")))
+    cut= counts.orderBy(F.col("n_vertices").desc()).limit(top).agg(F.min("n_vertices")).collect()[0][0]
     if cut is None:
         return counts.select("cx", "cy", "n_vertices", F.lit(1).alias("rank")).limit(0)
     kept = counts.filter(F.col("n_vertices") >= F.lit(cut))
@@ -345,15 +346,23 @@ def contours_with_bad_elevation(spark: SparkSession, root: str) -> DataFrame:
     the other vertices (ties to the smaller value), ``n_other`` the number of
     other vertices whose Z differs from the first (a null Z always differs).
     """
-    c = read_layer(spark, root, "contours", ["id", "geom"]).filter(F.col("geom").isNotNull())
-    rows = c.dropDuplicates(["id"])
-    v = rows.select("id", F.posexplode(all_vertices_col("geom")).alias("i", "v")).select("id", "i", F.col("v.z").alias("z"))
-    first = v.filter(F.col("i") == 0).select("id", F.col("z").alias("first_z"))
-    others = v.filter(F.col("i") > 0).join(first, "id")
-    differs = F.col("first_z").isNull() | F.col("z").isNull() | (F.col("z") != F.col("first_z"))
-    n_other = others.groupBy("id").agg(F.sum(F.when(differs, 1).otherwise(0)).cast("int").alias("n_other"))
-    freq = others.filter(F.col("z").isNotNull()).groupBy("id", "z").agg(F.count("*").alias("_n"))
-    mode = freq.groupBy("id").agg(F.max_by("z", F.struct(F.col("_n"), (-F.col("z")).alias("_neg"))).alias("other_z"))
-    out = first.join(n_other, "id", "left").join(mode, "id", "left").select(
-        "id", "first_z", "other_z", F.coalesce("n_other", F.lit(0)).cast("int").alias("n_other"))
-    return out.filter(F.col("first_z").isNull() | (F.col("n_other") > 0))
+    c = read_layer(spark, root, "contours", ["id", "geom"]).filter(F.size(all_vertices_col("geom")) > 0)
+    z = c.select("id", F.transform(all_vertices_col("geom"), lambda v: v["z"]).alias("z")).select(
+        "id", F.get("z", 0).alias("first_z"), F.slice("z", 2, F.size("z")).alias("others"))
+    n_other = F.size(F.filter("others", lambda o: F.col("first_z").isNull() | o.isNull() | (o != F.col("first_z"))))
+    out = z.select("id", "first_z", most_frequent_col(F.col("others")).alias("other_z"), n_other.alias("n_other"))
+    return out.filter(F.col("first_z").isNull() | (F.col("n_other") > 0)).dropDuplicates(["id"])
+
+
+def most_frequent_col(values: Column) -> Column:
+    """The most frequent non-null item of an array of doubles; ties go to the least, null when there is none."""
+    none = F.lit(None).cast("double")
+
+    def add(run: Column, value: Column) -> Column:
+        n = F.when(value == run["value"], run["n"] + 1).otherwise(F.lit(1))
+        return F.struct(value.alias("value"), n.alias("n"),
+                        F.when(n > run["most"], value).otherwise(run["best"]).alias("best"),
+                        F.greatest(n, run["most"]).alias("most"))
+
+    start = F.struct(none.alias("value"), F.lit(0).alias("n"), none.alias("best"), F.lit(0).alias("most"))
+    return F.aggregate(F.array_sort(F.filter(values, lambda v: v.isNotNull())), start, add, lambda run: run["best"])

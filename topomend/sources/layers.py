@@ -53,6 +53,18 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def as_layer(rows: DataFrame, table: str, names: dict[str, str] | None = None) -> DataFrame:
+    """Any DataFrame, such as ``spark.table(...)``, as the layer ``table``.
+
+    ``names`` gives the column of ``rows`` for each declared column that has another name there. Other columns are
+    left out; a missing or mistyped one raises ``SchemaMismatch``.
+    """
+    declared = LAYER_SCHEMAS[table].fields
+    stored = [T.StructField((names or {}).get(f.name, f.name), f.dataType) for f in declared]
+    check_schema(rows.schema, T.StructType(stored), table)
+    return rows.select(*[rows[f"`{s.name}`"].cast(f.dataType).alias(f.name) for s, f in zip(stored, declared)])
+
+
 def read_layer(spark: SparkSession, root: str, table: str, columns: list[str] | None = None) -> DataFrame:
     """Scan one layer with its declared schema.
 
