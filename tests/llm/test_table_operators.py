@@ -117,6 +117,19 @@ def test_mixed_order_has_the_target_shares(spark):
     assert source_mix.mixing_plan(docs.limit(0)).count() == 0
 
 
+def test_every_source_stays_within_a_block_of_its_exact_share(spark):
+    counts = [(f"s{i}", 4 + i // 8) for i in range(300)] + [("large", 4000)]
+    docs = spark.createDataFrame(counts, "source string, n int").select("source", F.explode(F.sequence(F.lit(1), "n")).alias("k")) \
+        .select(F.xxhash64("source", "k").alias("doc_id"), "source", F.repeat(F.lit("x"), 100).alias("text"))
+    rows = source_mix.mix_sources(docs, source_mix.tempered_shares(docs), block_chars=100).collect()
+    weights = {s: n ** 0.5 for s, n in Counter(r.source for r in rows).items()}
+    whole = sum(weights.values())
+    assert len(weights) == 301 and len({r.slot for r in rows}) == len(rows) == docs.count()
+    for r in rows:
+        share = weights[r.source] / whole
+        assert r.block / share - 1 < r.slot + 1e-6 and r.slot < (r.block + 1) / share + 1
+
+
 def test_archives_round_trip(spark):
     inner = "WARC/1.0\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\nWARC/1.0\r\nContent-Length: 99999\r\n\r\n"
     pages = [(1, "u", "x" * 200), (2, "u\nv", "x" * 200), (3, None, inner * 3), (4, "u", None), (5, "", "é" * 60),

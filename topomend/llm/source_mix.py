@@ -1,15 +1,16 @@
 """Mixing sources to target weights, with fair schedules.
 
 Each source's documents, in a random but repeatable order, are cut into blocks of equal length. A source
-with ``w`` of every ``P`` slots has its block ``i`` released at slot ``i * P / w`` and due by ``(i + 1) *
-P / w``. Serving the released block that is due first keeps every source within less than one block of its
-target at all times, so any stretch of the mixed order has the target mixture.
+with a share ``w`` of the slots has its block ``i`` released at slot ``i / w`` and due by ``(i + 1) / w``.
+Serving the released block that is due first keeps every source within less than one block of its target at
+all times, so any stretch of the mixed order has the target mixture.
 
-After ``P`` slots every source has had exactly its share and the schedule repeats. So only one period is
-scheduled, a table of bounded size, and every document finds its slot by a join with it. No task sees a
-whole source: running totals are taken within small buckets and then over the buckets.
+Every source has its own share, and shares are whole numbers of any size, so that no rounding adds up over a
+long table. The schedule is made on the driver from the sources' sizes alone, with one row for each block, and
+every document finds its slot by a join with it. No task sees a whole source: running totals are taken within
+small buckets and then over the buckets.
 
-All documents stay. Once a source is used up its slots stay empty, and the others keep their proportions.
+All documents stay. Once a source is used up its slots are free, and the others keep their proportions.
 Null sources count as a source without a name, null texts as empty. An empty table gives an empty table.
 """
 
@@ -17,87 +18,84 @@ from __future__ import annotations
 
 import heapq
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 100_000
-PERIOD = 1000
-#: So many sources get a share of their own, largest first; all others are mixed as one.
-SOURCES = 200
+#: Weights are kept to this fraction of the weight of a source with one character.
+FINEST = 1 << 32
+#: Sources without a share of their own are mixed as one, under this name.
 OTHERS = "(others)"
 BUCKETS = 1024
 
 
-def fair_schedule(shares: dict[str, int]) -> list[tuple[str, int, int, int, int]]:
-    """(source, block, release, deadline, slot) for one period of ``sum(shares.values())`` slots."""
-    period = sum(shares.values())
+def fair_schedule(shares: dict[str, int], blocks: dict[str, int] | None = None) -> list[tuple[str, int, int, int, int]]:
+    """(source, block, release, deadline, slot) of the first ``blocks`` of each source.
+
+    Without ``blocks``, for one period of ``sum(shares.values())`` slots, after which the schedule repeats.
+    """
+    period, blocks = sum(shares.values()), shares if blocks is None else blocks
     window = lambda source, i: (i * period // shares[source], -(-(i + 1) * period // shares[source]))
-    coming = [(0, window(s, 0)[1], s, 0) for s in sorted(shares) if shares[s] > 0]
+    coming = [(0, window(s, 0)[1], s, 0) for s in sorted(shares) if shares[s] > 0 and blocks.get(s, 0) > 0]
     heapq.heapify(coming)
     ready: list[tuple[int, str, int, int]] = []
-    out = []
-    for slot in range(period):
+    out, slot = [], 0
+    while coming or ready:
+        if not ready:
+            slot = max(slot, coming[0][0])
         while coming and coming[0][0] <= slot:
             release, deadline, source, i = heapq.heappop(coming)
             heapq.heappush(ready, (deadline, source, i, release))
         deadline, source, i, release = heapq.heappop(ready)
         out.append((source, i, release, deadline, slot))
-        if i + 1 < shares[source]:
+        if i + 1 < blocks[source]:
             after = window(source, i + 1)
             heapq.heappush(coming, (after[0], after[1], source, i + 1))
+        slot += 1
     return out
 
 
 def tempered_shares(docs: DataFrame, exponent: float = 0.5, source: str = "source", text: str = "text") -> dict[str, int]:
-    """Slots per source for weights of its characters to the power ``exponent``; 1 keeps natural proportions."""
+    """The share of every source: its characters to the power ``exponent``; 1 keeps natural proportions."""
     name = F.coalesce(F.col(source), F.lit(""))
     sizes = docs.groupBy(name.alias("name")).agg(F.sum(F.coalesce(F.length(text), F.lit(0))).alias("n"))
-    top = [(r["name"], max(r["n"], 1)) for r in sizes.orderBy(F.desc("n"), "name").limit(SOURCES).collect()]
-    if not top:
-        return {}
-    total = sizes.agg(F.sum("n")).first()[0]
-    weights = {name: n ** exponent for name, n in top}
-    rest = total - sum(n for _, n in top)
-    if rest > 0:
-        weights[OTHERS] = rest ** exponent
-    whole = sum(weights.values())
-    return {name: max(1, round(PERIOD * w / whole)) for name, w in weights.items()}
+    return {r["name"]: max(1, round(max(r["n"], 1) ** exponent * FINEST)) for r in sizes.collect()}
 
 
 def mix_sources(docs: DataFrame, shares: dict[str, int], block_chars: int = BLOCK_CHARS, key: str = "doc_id",
                 source: str = "source", text: str = "text") -> DataFrame:
     """``docs`` with the columns block, release, deadline, slot and place.
 
-    ``shares`` gives each source its slots of every period. Sources without a share are mixed as one, under
-    ``OTHERS`` if that has a share, else with one slot. Order by ``slot, place`` to read the mixture.
+    ``shares`` says how the slots are divided. Sources without a share are mixed as one, under ``OTHERS`` if
+    that has a share, else with a share of 1. Order by ``slot, place`` to read the mixture.
     """
-    if not shares:
-        shares = {OTHERS: 1}
-    shares = {OTHERS: 1, **shares}
-    spark, period = docs.sparkSession, sum(shares.values())
-    plan = F.broadcast(spark.createDataFrame(  # as many rows as a period has slots
-        [(s, shares[s], i, r, d, t) for s, i, r, d, t in fair_schedule(shares)],
-        "_mix string, _share long, _nth long, _release long, _due long, _slot long"))
-    name = F.coalesce(F.col(source), F.lit(""))
+    spark, added = docs.sparkSession, ("block", "release", "deadline", "slot", "place")
+    shares = {s: w for s, w in shares.items() if w > 0}
+    named = F.broadcast(spark.createDataFrame([(s,) for s in shares], "_named string"))
     draw = F.xxhash64(F.lit("mix"), F.col(key), F.length(text))
-    rows = docs.drop("block", "release", "deadline", "slot", "place").withColumns({
-        "_mix": F.when(name.isin(list(shares)), name).otherwise(F.lit(OTHERS)), "_draw": draw,
+    rows = docs.drop(*added).join(named, F.coalesce(F.col(source), F.lit("")) == F.col("_named"), "left").withColumns({
+        "_mix": F.coalesce("_named", F.lit(OTHERS)), "_draw": draw,
         "_bucket": F.pmod(draw, F.lit(BUCKETS)), "_size": F.coalesce(F.length(text), F.lit(0)).cast("long")})
+    # Empty texts at the end of a source may stand just behind its last character.
+    blocks = {r["_mix"]: r["n"] // block_chars + 1 for r in rows.groupBy("_mix").agg(F.sum("_size").alias("n")).collect()}
+    if OTHERS in blocks:
+        shares.setdefault(OTHERS, 1)
+    columns = list(zip(*fair_schedule(shares, blocks))) or [()] * 5
+    kinds = [pa.string(), *[pa.int64()] * 4]
+    plan = F.broadcast(spark.createDataFrame(pa.table(
+        [pa.array(c, k) for c, k in zip(columns, kinds)], names=["_source", "_nth", "release", "deadline", "slot"])))
     totals = rows.groupBy("_mix", "_bucket").agg(F.sum("_size").alias("_total"))
     before = F.coalesce(F.sum("_total").over(
         Window.partitionBy("_mix").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     totals = totals.select("_mix", "_bucket", before.alias("_before"))
     within = Window.partitionBy("_mix", "_bucket").orderBy("_draw", key).rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("_within", F.coalesce(F.sum("_size").over(within), F.lit(0))) \
+    return rows.withColumn("_within", F.coalesce(F.sum("_size").over(within), F.lit(0))) \
         .join(totals, ["_mix", "_bucket"]) \
         .withColumn("place", F.col("_before") + F.col("_within")) \
         .withColumn("block", F.floor(F.col("place") / block_chars)) \
-        .join(plan.withColumnRenamed("_mix", "_source"), (F.col("_mix") == F.col("_source"))
-              & (F.col("block") % F.col("_share") == F.col("_nth")))
-    first = F.floor(F.col("block") / F.col("_share")) * period
-    return placed.select(*[c for c in docs.columns if c not in ("block", "release", "deadline", "slot", "place")], "block",
-                         (first + F.col("_release")).alias("release"), (first + F.col("_due")).alias("deadline"),
-                         (first + F.col("_slot")).alias("slot"), "place")
+        .join(plan, (F.col("_mix") == F.col("_source")) & (F.col("block") == F.col("_nth"))) \
+        .select(*[c for c in docs.columns if c not in added], *added)
 
 
 def mixing_plan(docs: DataFrame) -> DataFrame:
