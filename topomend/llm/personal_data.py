@@ -2,14 +2,16 @@
 
 Patterns find e-mail addresses, IP addresses, payment card and phone numbers. A conditional random field
 then labels every word that holds a digit or an ``@``. Its graph has a node for each such word, an edge
-between neighbours in a phrase, and a skip edge from a word to the next one with the same letters and
-digits, wherever in the document that is. Words inside a pattern's match are observed; loopy belief
-propagation carries their labels along the edges, so that a number once written as ``+1 (555) 555-0100``
-is still found where it is repeated as ``555-0100``. All other words can only have the label "other" and
-need no node.
+between neighbours in a phrase, and skip edges among words that repeat each other, wherever in the document
+they are: words with the same letters and digits, and numbers with the same last digits. Skip edges start at
+a word that a pattern has found, if there is one, so that its label reaches every repeat in one step. Words
+inside a pattern's match are observed; loopy belief propagation carries their labels along the edges, so that
+a number once written as ``+1 (555) 555-0100`` is still found where it is repeated as ``555-0100``. All other
+words can only have the label "other" and need no node.
 
 The field is trained piece by piece, from counts over all documents: how often a word's shape has each
-label, and which labels the two ends of each kind of edge have together.
+label, and which labels the two ends of each kind of edge have together. A repeat of a word that a pattern has
+found counts as found, else the field would learn to miss what the patterns miss.
 
 Null and empty texts hold nothing; an empty table gives an empty table and an untrained field, which adds
 nothing. Spans count code points; the end is exclusive.
@@ -36,7 +38,8 @@ SHAPES = 1 << 12
 NEIGHBOUR, SKIP = SHAPES, SHAPES + LABELS
 #: A word is added when its label is this sure.
 SURE = 0.9
-ROUNDS = 8
+#: Numbers that agree in so many last digits repeat each other.
+LAST_DIGITS = 7
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -84,8 +87,8 @@ def _shape(word: str) -> int:
 
 
 def graph(text: str, spans: list[tuple[str, int, int]]):
-    """Words with a digit or ``@``: (start, end, shape), observed labels, and neighbour and skip edges."""
-    words, labels, near, skip, last = [], [], [], [], {}
+    """Words with a digit or ``@``: (start, end, shape), observed labels, neighbour edges, and repeats by name."""
+    words, labels, near, groups = [], [], [], {}
     ordered, at = sorted(spans, key=lambda s: s[1]), 0
     for m in _WORD.finditer(text):
         start, end = m.span()
@@ -94,18 +97,41 @@ def graph(text: str, spans: list[tuple[str, int, int]]):
             continue
         while at < len(ordered) and ordered[at][2] <= start:
             at += 1
-        inside = [KINDS.index(k) for k, a, b in ordered[at:at + LABELS] if a < end and start < b]
+        around = [s for s in ordered[at:at + LABELS] if s[1] < end and start < s[2]]
         i = len(words)
         if words and start - words[-1][1] <= 2:
             near.append((i - 1, i))
         word = text[start:end]
         same = re.sub(r"[^a-z0-9@]", "", word.lower())
-        if same in last:
-            skip.append((last[same], i))
-        last[same] = i
+        names = {same}
+        if around and around[0][0] in ("card", "phone") and around[0][2] <= end:  # the last word of a number
+            names.add(_digits(text[around[0][1]:around[0][2]])[-LAST_DIGITS:])
+        elif len(same) > LAST_DIGITS and same.isdigit():
+            names.add(same[-LAST_DIGITS:])
+        for name in names:
+            groups.setdefault(name, []).append(i)
         words.append((start, end, _shape(word)))
-        labels.append(inside[0] if inside else OTHER)
-    return words, np.array(labels, dtype=np.int64), near, skip
+        labels.append(KINDS.index(around[0][0]) if around else OTHER)
+    return words, np.array(labels, dtype=np.int64), near, {n: g for n, g in groups.items() if len(g) > 1}
+
+
+def skip_edges(labels: np.ndarray, groups: dict[str, list[int]]) -> list[tuple[int, int]]:
+    """Edges from one word of each group, an observed one if there is any, to all others."""
+    edges = {}
+    for group in groups.values():
+        first = next((i for i in group if labels[i] != OTHER), group[0])
+        edges |= {(min(first, i), max(first, i)): None for i in group if i != first}
+    return list(edges)
+
+
+def carried(labels: np.ndarray, groups: dict[str, list[int]]) -> np.ndarray:
+    """``labels`` with those of found words given to all their repeats, if what repeats is long enough to be no chance."""
+    out = labels.copy()
+    for name, group in groups.items():
+        found = next((labels[i] for i in group if labels[i] != OTHER), OTHER)
+        if len(name) >= LAST_DIGITS and found != OTHER:
+            out[[i for i in group if labels[i] == OTHER]] = found
+    return out
 
 
 class Field:
@@ -122,8 +148,12 @@ class Field:
         ends = pairs.sum(1)
         return np.log(pairs * pairs.sum() / np.outer(ends, ends))
 
-    def beliefs(self, words, labels: np.ndarray, near, skip) -> np.ndarray:
-        """Label probabilities of every word; words with an observed label keep it."""
+    def beliefs(self, words, labels: np.ndarray, near, groups) -> np.ndarray:
+        """Label probabilities of every word; words with an observed label keep it.
+
+        Messages are passed until they no longer change. Steps get smaller, so that this ends on any graph.
+        """
+        skip = skip_edges(labels, groups)
         own = self.shape[[w[2] for w in words]].copy()
         seen = labels != OTHER
         own[seen] = np.where(np.arange(LABELS) == labels[seen, None], 0.0, -30.0)
@@ -132,17 +162,17 @@ class Field:
         bond = np.concatenate([np.repeat([self.near, self.skip], [len(near), len(skip)], axis=0)] * 2)
         sent = np.zeros((len(ends), LABELS))
         back = np.roll(np.arange(len(ends)), len(edges))
-        total = own
-        for _ in range(ROUNDS if len(ends) else 0):
+        total, turn, done = own, 0, not len(ends)
+        while not done:
             what = total[ends[:, 0]] - sent[back]
             new = np.logaddexp.reduce(what[:, :, None] + bond, axis=1)
             new -= np.logaddexp.reduce(new, axis=1, keepdims=True)
-            done = np.abs(new - sent).max() < 1e-3
-            sent = 0.5 * (sent + new) if not done else new
+            turn += 1
+            change = min(0.5, 10 / turn) * (new - sent)
+            done = np.abs(change).max() < 1e-3
+            sent = sent + change if not done else new
             total = own.copy()
             np.add.at(total, ends[:, 1], sent)
-            if done:
-                break
         return np.exp(total - np.logaddexp.reduce(total, axis=1, keepdims=True))
 
 
@@ -162,7 +192,9 @@ def train(docs: DataFrame, text: str = "text") -> Field:
             for batch in text_slices(whole, text):
                 for row in _rows_to_read(batch, text).tolist():
                     said = batch[text][row].as_py()
-                    words, labels, near, skip = graph(said, pattern_spans(said))
+                    words, labels, near, groups = graph(said, pattern_spans(said))
+                    labels = carried(labels, groups)
+                    skip = [pair for group in groups.values() for pair in zip(group, group[1:])]
                     if words:
                         np.add.at(counts, ([w[2] for w in words], labels), 1)
                     for first, edges in ((NEIGHBOUR, near), (SKIP, skip)):
@@ -193,9 +225,9 @@ def find_personal_data(docs: DataFrame, field: Field | None = None, key: str = "
         for row in _rows_to_read(batch, text).tolist():
             said = batch[text][row].as_py()
             spans = out[row] = pattern_spans(said)
-            words, labels, near, skip = graph(said, spans)
+            words, labels, near, groups = graph(said, spans)
             if words and (labels == OTHER).any():
-                sure = shared.value.beliefs(words, labels, near, skip)
+                sure = shared.value.beliefs(words, labels, near, groups)
                 best = sure.argmax(1)
                 for i in np.flatnonzero((labels == OTHER) & (best != OTHER) & (sure.max(1) >= SURE)).tolist():
                     spans.append((f"field_{KINDS[best[i]]}", words[i][0], words[i][1]))
