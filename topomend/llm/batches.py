@@ -65,10 +65,11 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return have
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(raw: np.ndarray, offsets: np.ndarray,
+               separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end (exclusive) and text number of every maximal run of bytes that are not separators."""
     word = np.zeros(len(raw) + 2, dtype=bool)
-    word[1:-1] = ~IS_SPACE[raw]
+    word[1:-1] = ~separators[raw]
     starts, ends = word[1:-1] & ~word[:-2], word[1:-1] & ~word[2:]
     inner = offsets[1:-1]
     inner = inner[(inner > 0) & (inner < len(raw))]
@@ -78,13 +79,13 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, np.flatnonzero(ends) + 1, np.searchsorted(offsets, at, side="right") - 1
 
 
-def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, with A-Z read as a-z.
+def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, read_as: np.ndarray = LOWER) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, each read as ``read_as`` says: by default, A-Z as a-z.
 
     Spans are hashed as polynomials over the ring of 64-bit integers, from one running sum over all
     bytes. Two different words share a hash with a chance of about 2**-64.
     """
-    values = _BYTE_VALUES[LOWER[raw]] * _power_table(_MULTIPLIER, len(raw) + 1)[:len(raw)]
+    values = _BYTE_VALUES[read_as[raw]] * _power_table(_MULTIPLIER, len(raw) + 1)[:len(raw)]
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(values, out=sums[1:])
     h = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(raw) + 1)[starts]

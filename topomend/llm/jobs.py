@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topomend.llm import (bit_slices, byte_pairs, class_model, exact_copies, language, near_copies, personal_data, secrets,
-                          source_mix, web_archive)
+from topomend.llm import (bit_slices, byte_pairs, class_model, exact_copies, language, near_copies, personal_data, ranked_search,
+                          secrets, source_mix, web_archive)
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -72,3 +72,8 @@ def exact_copies_of_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every document."""
     return personal_data.personal_data_report(_table(spark, root, "documents"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark question best, to find texts that give answers away."""
+    return ranked_search.search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
