@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topomend.llm import (bit_slices, byte_pairs, class_model, exact_copies, language, near_copies, personal_data, ranked_search,
-                          secrets, source_mix, web_archive)
+                          repeated_text, secrets, source_mix, web_archive)
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -77,3 +77,8 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark question best, to find texts that give answers away."""
     return ranked_search.search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes and more that occur elsewhere too."""
+    return repeated_text.repeated_text_report(_table(spark, root, "documents"))
