@@ -19,6 +19,9 @@ and the linework is never gathered in one place:
    outer boundary of a connected piece). A hole goes to the smallest shell
    whose box strictly holds its own and that contains one of its points, found
    with a grid join on the shells' boxes and a ray-crossing count against the shell's segments.
+5. A cycle that passes a node more than once is split there into simple rings: a shell that an island touches, or
+   islands that touch each other. Each passage goes on where the one before it did, which closes the stretch
+   between them. Only the cycles that do so are labelled once more.
 """
 
 from __future__ import annotations
@@ -116,6 +119,28 @@ def label_cycles(nexts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     return out.select("h", "nxt", "lab", ((F.col("n") - F.col("off")) % F.col("n")).alias("pos"), "n")
 
 
+def split_at_touches(walks: DataFrame) -> DataFrame:
+    """(h, lab, pos) of the simple rings that make up closed walks (h, nxt, origin, lab, pos).
+
+    A walk around a face never crosses itself. So its stretches between two passages of a node lie within each other
+    or apart, and can all be closed at once.
+    """
+    passages = Window.partitionBy("lab", "origin").orderBy("pos")
+    whole = passages.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    out = walks.select(F.col("h").alias("nxt"), F.coalesce(F.lag("h").over(passages), F.last("h").over(whole)).alias("_before"))
+    return label_cycles(walks.select("h", "nxt").join(out, "nxt").select("h", F.col("_before").alias("nxt"))).select("h", "lab", "pos")
+
+
+def measure_cycles(hedges: DataFrame) -> DataFrame:
+    """Signed area, length, number of arcs, box (node grid) and a point of every labelled cycle."""
+    return hedges.groupBy("lab").agg(
+        F.sum("area").alias("area"), F.sum("length").alias("length"), F.count("*").alias("n_arcs"),
+        F.min("min_fx").alias("min_fx"), F.min("min_fy").alias("min_fy"),
+        F.max("max_fx").alias("max_fx"), F.max("max_fy").alias("max_fy"),
+        F.min_by("origin", "h").alias("p"),
+    )
+
+
 def faces_from_arcs(arcs: DataFrame, unit: float, cell: float = HOLE_CELL) -> dict[str, DataFrame]:
     """Polygonize arcs (arc_id, verts).
 
@@ -123,9 +148,11 @@ def faces_from_arcs(arcs: DataFrame, unit: float, cell: float = HOLE_CELL) -> di
 
     * ``faces``: face (label of its shell), area, perimeter, n_holes, bbox
       (map units, from node-grid longs times ``unit``);
-    * ``rings``: lab, face, is_hole, n_arcs, length, abs_area, bbox;
-    * ``face_arcs``: face, arc_id, h (the half-edge on the face's side);
-    * ``hedges``: half-edges with their labels (lab, pos) after bridge removal;
+    * ``rings``: lab, face, is_hole, n_arcs, length, abs_area, bbox of every simple ring;
+    * ``face_arcs``: face, arc_id, h (the half-edge on the face's side), lab and pos (its ring and place there);
+    * ``touches``: face, is_hole, origin and n_passes of nodes that a connected piece of a face's boundary passes more
+      than once (is_hole: the piece doesn't enclose the face);
+    * ``hedges``: half-edges with the labels of their walks (lab, pos) after bridge removal;
     * ``bridges``: arc_id of arcs that bound no face on either side.
     """
     he = cut_lineage(half_edges(arcs, unit))
@@ -139,17 +166,11 @@ def faces_from_arcs(arcs: DataFrame, unit: float, cell: float = HOLE_CELL) -> di
     # relabelled.
     dirty = lab1.join(bridges.select((F.col("arc_id") * 2).alias("h")), "h").select("lab").distinct()
     dirty_h = lab1.join(dirty, "lab", "left_semi").select("h")
-    clean = lab1.join(dirty, "lab", "left_anti").select("h", "lab", "pos")
-    relabelled = label_cycles(successors(kept).join(dirty_h, "h", "left_semi")).select("h", "lab", "pos")
+    clean = lab1.join(dirty, "lab", "left_anti").select("h", "nxt", "lab", "pos")
+    relabelled = label_cycles(successors(kept).join(dirty_h, "h", "left_semi")).select("h", "nxt", "lab", "pos")
     hl = cut_lineage(kept.join(clean.unionByName(relabelled), "h"))
 
-    cycles = hl.groupBy("lab").agg(
-        F.sum("area").alias("area"), F.sum("length").alias("length"), F.count("*").alias("n_arcs"),
-        F.min("min_fx").alias("min_fx"), F.min("min_fy").alias("min_fy"),
-        F.max("max_fx").alias("max_fx"), F.max("max_fy").alias("max_fy"),
-        F.min_by("origin", "h").alias("p"),
-    )
-    cycles = cut_lineage(cycles)
+    cycles = cut_lineage(measure_cycles(hl))
     shells = cycles.filter(F.col("area") > 0)
     holes = cycles.filter(F.col("area") < 0)
 
@@ -188,10 +209,18 @@ def faces_from_arcs(arcs: DataFrame, unit: float, cell: float = HOLE_CELL) -> di
         F.min_by("shell", F.struct("shell_area", "shell")).alias("face")
     )
 
-    ring_face = shells.select("lab", F.col("lab").alias("face"), F.lit(False).alias("is_hole")).unionByName(
+    piece_face = cut_lineage(shells.select("lab", F.col("lab").alias("face"), F.lit(False).alias("is_hole")).unionByName(
         owner.select(F.col("hole").alias("lab"), "face", F.lit(True).alias("is_hole"))
-    )
-    rings = cycles.join(ring_face, "lab").select(
+    ))
+    bounding = hl.join(piece_face, "lab")
+    touches = cut_lineage(bounding.groupBy("lab", "face", "is_hole", "origin").agg(F.count("*").alias("n_passes"))
+                          .filter("n_passes > 1"))
+    touched = touches.select("lab").distinct()
+    simple = split_at_touches(hl.join(touched, "lab", "left_semi"))
+    parts = cut_lineage(bounding.drop("lab", "pos", "is_hole").join(simple, "h"))
+    part_rings = measure_cycles(parts).join(parts.select("lab", "face").distinct(), "lab").withColumn("is_hole", F.col("area") < 0)
+    whole_rings = cycles.join(piece_face, "lab").join(touched, "lab", "left_anti")
+    rings = whole_rings.unionByName(part_rings).select(
         "lab", "face", "is_hole", "n_arcs", "length", F.abs("area").alias("abs_area"),
         (F.col("min_fx") * unit).alias("min_x"), (F.col("min_fy") * unit).alias("min_y"),
         (F.col("max_fx") * unit).alias("max_x"), (F.col("max_fy") * unit).alias("max_y"),
@@ -203,5 +232,6 @@ def faces_from_arcs(arcs: DataFrame, unit: float, cell: float = HOLE_CELL) -> di
         F.sum(F.col("is_hole").cast("int")).cast("int").alias("n_holes"),
         F.min_by(F.struct("min_x", "min_y", "max_x", "max_y"), F.col("is_hole")).alias("b"),
     ).select("face", "area", "perimeter", "n_holes", "b.min_x", "b.min_y", "b.max_x", "b.max_y")
-    face_arcs = hl.join(ring_face.select("lab", "face"), "lab").select("face", "arc_id", "h", "lab", "pos")
-    return {"faces": faces, "rings": rings, "face_arcs": face_arcs, "hedges": hl, "bridges": bridges}
+    place = ["face", "arc_id", "h", "lab", "pos"]
+    face_arcs = bounding.join(touched, "lab", "left_anti").select(place).unionByName(parts.select(place))
+    return {"faces": faces, "rings": rings, "face_arcs": face_arcs, "touches": touches.drop("lab"), "hedges": hl, "bridges": bridges}

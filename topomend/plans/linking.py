@@ -46,13 +46,15 @@ class RoadTopology:
     face_arcs: DataFrame    # face, arc_id, h, lab, pos
     hedges: DataFrame
     bridges: DataFrame      # arc_id
+    touches: DataFrame      # face, is_hole, origin, n_passes
     grid: float
 
 
 def road_topology(connector_lines: DataFrame, road_segments: DataFrame, road_edges: DataFrame,
-                  grid: float = DEFAULT_GRID, srid: int = DEFAULT_SRID) -> RoadTopology:
-    """Node and polygonize the merged road linework."""
-    parts = line_parts({"connectors": connector_lines, "road_segments": road_segments, "road_edges": road_edges},
+                  grid: float = DEFAULT_GRID, srid: int = DEFAULT_SRID,
+                  others: dict[str, DataFrame] | None = None) -> RoadTopology:
+    """Node and polygonize the merged road linework; ``others`` are further layers of lines that cut it."""
+    parts = line_parts({"connectors": connector_lines, "road_segments": road_segments, "road_edges": road_edges, **(others or {})},
                        grid, srid)
     lines = cut_lineage(
         parts.dropDuplicates(["source", "source_id", "part", "u"]).withColumn("line_id", F.monotonically_increasing_id())
@@ -69,7 +71,8 @@ def road_topology(connector_lines: DataFrame, road_segments: DataFrame, road_edg
     unit = grid / NODE_REFINE
     poly = faces_from_arcs(arcs.select("arc_id", "verts"), unit)
     return RoadTopology(lines=lines, arcs=arcs, arc_sources=arc_sources, faces=poly["faces"], rings=poly["rings"],
-                        face_arcs=poly["face_arcs"], hedges=poly["hedges"], bridges=poly["bridges"], grid=grid)
+                        face_arcs=poly["face_arcs"], hedges=poly["hedges"], bridges=poly["bridges"],
+                        touches=poly["touches"], grid=grid)
 
 
 def face_lines(topo: RoadTopology) -> DataFrame:
@@ -257,6 +260,20 @@ def road_face_rings(spark: SparkSession, root: str) -> DataFrame:
                              "min_x", "min_y", "max_x", "max_y")
 
 
+def self_touching_face_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Places where the boundary of a road face meets itself, with the traffic islands among the linework.
+
+    A boundary stored as one ring isn't simple there. One row for each face and node.
+    """
+    L = read_layers(spark, root, "connectors", "road_segments", "road_edges", "traffic_islands")
+    topo = road_topology(parse_connectors(L["connectors"]).lines, L["road_segments"], L["road_edges"],
+                         others={"traffic_islands": L["traffic_islands"]})
+    box = topo.faces.select("face", *[F.col(c).alias(f"face_{c}") for c in ("min_x", "min_y", "max_x", "max_y")])
+    return topo.touches.join(box, "face").select(
+        to_xy(F.col("origin.FX"), topo.grid).alias("x"), to_xy(F.col("origin.FY"), topo.grid).alias("y"), "is_hole",
+        F.col("n_passes").cast("int"), "face_min_x", "face_min_y", "face_max_x", "face_max_y")
+
+
 def link_road_edges(spark: SparkSession, root: str) -> DataFrame:
     """Run the linking job; one numbered row per (segment, face, edge)."""
     res = run_link_job(spark, root, new_work_dir(spark, "link_road_edges"))

@@ -69,6 +69,13 @@ LAYER_SCHEMAS: dict[str, T.StructType] = {
         ("id", _L), ("geom", GEOM), ("structure_type", _S), ("parish", _S),
         ("valid_from", _TS), ("valid_to", _TS),
     ),
+    "traffic_islands": _fields(
+        ("id", _L), ("geom", GEOM), ("parish", _S), ("valid_from", _TS), ("valid_to", _TS),
+    ),
+    "sheet_contours": _fields(
+        ("id", _L), ("geom", GEOM), ("contour_type", _S), ("parish", _S),
+        ("valid_from", _TS), ("valid_to", _TS),
+    ),
     "connectors": _fields(
         ("gid", _L), ("geojson", _S), ("label", _S), ("created_at", _TS),
     ),
