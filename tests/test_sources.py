@@ -109,9 +109,61 @@ def test_snap_job_restarts_after_an_unfinished_backup(spark, data_dir):
     out = new_work_dir(spark, "restart")
     with pytest.raises(JobStopped):
         run_snap_job(spark, "breaklines", L, out, stop_after="started")
-    store.backup_tables(spark, {"breaklines": L["breaklines"].limit(3)}, out)  # what the stop left half done
+    run_id, _, _ = store.unfinished_run(spark, out, "breaklines")
+    store.backup_tables(spark, {"breaklines": L["breaklines"].limit(3)}, out, run_id=run_id)  # what the stop left half done
     result = run_snap_job(spark, "breaklines", L, out)
     assert spark.read.parquet(store.backup_path(out, "breaklines")).count() == L["breaklines"].count()
     assert result.features.count() == L["breaklines"].count()
     with pytest.raises(store.BackupExists):
         run_snap_job(spark, "breaklines", L, out)
+
+
+def test_a_restart_keeps_the_backup_of_a_finished_run(spark, data_dir):
+    L = read_layers(spark, f"{data_dir}/sf0.001", "breaklines", "stream_axes", "contours")
+    out = new_work_dir(spark, "two_runs")
+    with pytest.raises(JobStopped):
+        run_snap_job(spark, "breaklines", dict(L, contours=L["contours"].limit(5)), out, stop_after="started")
+    run_snap_job(spark, "stream_axes", L, out)
+    with pytest.raises(store.BackupExists):
+        run_snap_job(spark, "breaklines", dict(L, contours=L["contours"].limit(5)), out)
+    assert spark.read.parquet(store.backup_path(out, "contours")).count() == L["contours"].count()
+
+
+def test_restore_needs_both_backups_whole(spark):
+    root, names = new_work_dir(spark, "restore"), ["a", "b"]
+    old = {n: spark.createDataFrame([(1, None), (1, None), (2, n)], "id long, name string") for n in names}
+    contents = lambda n: sorted(map(str, store.read_published(spark, root, n).collect()))
+    store.backup_tables(spark, old, root, run_id="r1")
+    for name in names:
+        store.write_version_layer(old[name].filter("id = 2"), root, "v1", name)
+    store.publish_version(spark, root, "v1", names)
+    changed = {n: contents(n) for n in names}
+
+    store.backup_tables(spark, {"b": old["b"]}, root, replace=True, run_id="r2")
+    with pytest.raises(store.BackupIncomplete, match="different runs"):
+        store.restore_backups(spark, root, names)
+    store.backup_tables(spark, old, root, replace=True, run_id="r3")
+    old["b"].limit(2).write.mode("overwrite").parquet(store.backup_path(root, "b"))  # a copy that has lost a row
+    with pytest.raises(store.BackupIncomplete, match="b doesn't hold"):
+        store.restore_backups(spark, root, names)
+    with pytest.raises(store.BackupIncomplete, match="no finished backup of c"):
+        store.restore_backups(spark, root, ["a", "c"])
+    assert {n: contents(n) for n in names} == changed
+
+    store.backup_tables(spark, old, root, replace=True)
+    for _ in range(2):
+        store.restore_backups(spark, root, names)
+        assert {n: contents(n) for n in names} == {n: sorted(map(str, old[n].collect())) for n in names}
+    assert store.path_exists(spark, store.backup_path(root, "a"))
+
+
+def test_undoing_a_snap_run(spark, data_dir):
+    from topomend.plans.snap_queries import restore_layers, written_layer_report
+
+    root = f"{data_dir}/sf0.001"
+    L = read_layers(spark, root, "breaklines", "contours")
+    out = new_work_dir(spark, "undone")
+    run_snap_job(spark, "breaklines", L, out)
+    changed = {n: written_layer_report(n, L[n], store.read_published(spark, out, n)).first() for n in L}
+    found = {r.table_name: (r.n_rows, r.n_restored) for r in restore_layers(spark, root).collect()}
+    assert found == {n: (L[n].count(), r.n_changed) for n, r in changed.items()} and found["contours"][1] > 0

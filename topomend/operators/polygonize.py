@@ -9,8 +9,8 @@ and the linework is never gathered in one place:
    twin, so every cycle keeps its face on the left.
 2. Cycles are labelled with their smallest half-edge id by pointer
    doubling: each round joins the state with itself and doubles the span,
-   so a cycle of length L needs about log2(L) rounds. Every round is
-   checkpointed into the shared checkpoint folder. The same rounds give each
+   so a cycle of length L needs about log2(L) rounds, and then takes part
+   in none. Every round is checkpointed into the shared checkpoint folder. The same rounds give each
    half-edge its offset to the label, i.e. its position in the ring.
 3. Arcs whose two half-edges share a label bound no face: they are the
    dangles and bridges. They are dropped, the successors recomputed and
@@ -87,36 +87,34 @@ def label_cycles(nexts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
 
     Output: h, nxt, lab (cycle label), pos (0 for the label, then along nxt),
     n (cycle length).
+
+    After k rounds a member knows the least of the 2**k members that begin with it, and how far off it is (``off``).
+    When both halves of that stretch have the same least member, the stretch goes round the cycle, and the distance
+    between the two is the cycle's length. All members of a cycle find this out within two rounds. Finished ones are
+    then set aside, so a round handles only cycles that are still open.
     """
     st = cut_lineage(nexts.select(
-        "h", "nxt", F.col("nxt").alias("jump"), F.col("h").alias("lab"), F.lit(0).cast("long").alias("off")
+        "h", "nxt", F.col("nxt").alias("jump"), F.col("h").alias("lab"), F.lit(0).cast("long").alias("off"),
+        F.lit(None).cast("long").alias("n")
     ))
-    span = 1
+    done, span = st.limit(0), 1
     for _ in range(max_rounds):
-        other = st.select(F.col("h").alias("_j"), F.col("lab").alias("_lab2"), F.col("off").alias("_off2"),
-                          F.col("jump").alias("_jump2"))
-        j = st.join(other, st["jump"] == other["_j"])
-        better = F.col("_lab2") < F.col("lab")
-        new = j.select(
+        if st.filter("n IS NULL").isEmpty():
+            return done.unionByName(st).select("h", "nxt", "lab", ((F.col("n") - F.col("off")) % F.col("n")).alias("pos"), "n")
+        other = st.select(F.col("h").alias("jump"), F.col("jump").alias("_jump2"), F.col("lab").alias("_lab2"),
+                          (F.col("off") + span).alias("_off2"), F.col("n").alias("_n2"))
+        better = F.col("_n2").isNotNull() | (F.col("_lab2") < F.col("lab"))
+        new = st.filter("n IS NULL").join(other, "jump").select(
             "h", "nxt", F.col("_jump2").alias("jump"),
             F.when(better, F.col("_lab2")).otherwise(F.col("lab")).alias("lab"),
-            F.when(better, F.col("_off2") + F.lit(span)).otherwise(F.col("off")).alias("off"),
-            better.alias("_changed"),
+            F.when(F.col("_n2").isNotNull(), F.col("_off2") % F.col("_n2")).when(better, F.col("_off2"))
+            .otherwise(F.col("off")).alias("off"),
+            F.coalesce("_n2", F.when(F.col("_lab2") == F.col("lab"), F.col("_off2") - F.col("off"))).alias("n"),
         )
-        new = cut_lineage(new)
+        done = done.unionByName(st.filter("n IS NOT NULL"))
+        st = cut_lineage(new)
         span *= 2
-        changed = new.filter("_changed").limit(1).count()
-        st = new.drop("_changed")
-        if changed == 0:
-            nb = st.select(F.col("h").alias("_n"), F.col("lab").alias("_nlab"))
-            bad = st.join(nb, st["nxt"] == nb["_n"]).filter(F.col("lab") != F.col("_nlab")).limit(1).count()
-            if bad == 0:
-                break
-    else:
-        raise RuntimeError("cycle labelling did not converge")
-    sizes = st.groupBy("lab").agg(F.count("*").alias("n"))
-    out = st.join(sizes, "lab")
-    return out.select("h", "nxt", "lab", ((F.col("n") - F.col("off")) % F.col("n")).alias("pos"), "n")
+    raise RuntimeError("cycle labelling did not converge")
 
 
 def split_at_touches(walks: DataFrame) -> DataFrame:

@@ -327,6 +327,23 @@ def written_layer_report(layer_name: str, before: DataFrame, after: DataFrame) -
     ).select(F.lit(layer_name).alias("layer"), "n_rows", "n_changed", "n_vertices")
 
 
+def restore_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Undo the breakline job: publish both layers again as its backups hold them, and count the rows that this changed."""
+    out, names = new_work_dir(spark, "restore_layers"), ["breaklines", "contours"]
+    run_snap_job(spark, "breaklines", _job_layers(spark, root, "breaklines"), out)
+    snapped = {name: store.read_published(spark, out, name) for name in names}
+    store.restore_backups(spark, out, names)
+    row = ["id", F.coalesce(F.col("valid_from").cast("string"), F.lit("")).alias("since"), F.xxhash64("geom").alias("shape")]
+    reports = []
+    for name in names:
+        restored = store.read_published(spark, out, name).select(*row)
+        same = snapped[name].select(*row).distinct().withColumn("same", F.lit(1))
+        reports.append(restored.join(same, ["id", "since", "shape"], "left").agg(
+            F.count("*").alias("n_rows"), F.count_if(F.col("same").isNull()).alias("n_restored"))
+            .select(F.lit(name).alias("table_name"), "n_rows", "n_restored"))
+    return reports[0].unionByName(reports[1])
+
+
 def publish_snapped_layers(spark: SparkSession, root: str) -> DataFrame:
     """Run the breakline job into a new store version and report each written layer."""
     L = _job_layers(spark, root, "breaklines")

@@ -121,13 +121,13 @@ def run_snap_job(spark: SparkSession, job: str, layers: dict[str, DataFrame], ou
             raise JobStopped(f"stopped after {step}")
 
     if "backup" not in done:
-        # The run is on record before its first write, and only once no earlier backup is in the way. A backup found
-        # by a restart is then its own unfinished one.
+        # The run is on record before its first write, and only once no earlier backup is in the way. A restart writes
+        # its own unfinished backup again; it fails if another run has made one in the meantime.
         if "started" not in done:
             if not replace:
                 store.require_no_backup(spark, [job, "contours"], out_root)
             finish("started")
-        store.backup_tables(spark, {job: features, "contours": contours}, out_root, replace=True)
+        store.backup_tables(spark, {job: features, "contours": contours}, out_root, replace=replace, run_id=run_id)
         finish("backup")
 
     if "points" not in done:
