@@ -36,6 +36,14 @@ from topomend.sources.connectors import import_connectors, parse_connectors
 from topomend.sources.layers import read_layer, read_layers, table_path
 
 
+@dataclass
+class NodedLinework:
+    lines: DataFrame        # distinct line parts with line_id
+    arcs: DataFrame         # arc_id, key, verts
+    arc_sources: DataFrame  # key, source, source_id, exact
+    grid: float
+
+
 @dataclass
 class RoadTopology:
     lines: DataFrame        # distinct line parts with line_id
@@ -50,12 +58,9 @@ class RoadTopology:
     grid: float
 
 
-def road_topology(connector_lines: DataFrame, road_segments: DataFrame, road_edges: DataFrame,
-                  grid: float = DEFAULT_GRID, srid: int = DEFAULT_SRID,
-                  others: dict[str, DataFrame] | None = None) -> RoadTopology:
-    """Node and polygonize the merged road linework; ``others`` are further layers of lines that cut it."""
-    parts = line_parts({"connectors": connector_lines, "road_segments": road_segments, "road_edges": road_edges, **(others or {})},
-                       grid, srid)
+def node_linework(layers: dict[str, DataFrame], grid: float = DEFAULT_GRID, srid: int = DEFAULT_SRID) -> NodedLinework:
+    """Merge the lines of several layers and cut them into arcs that meet only at their ends."""
+    parts = line_parts(layers, grid, srid)
     lines = cut_lineage(
         parts.dropDuplicates(["source", "source_id", "part", "u"]).withColumn("line_id", F.monotonically_increasing_id())
     )
@@ -66,11 +71,18 @@ def road_topology(connector_lines: DataFrame, road_segments: DataFrame, road_edg
     )
     nodes = node_flags(edges, ends)
     arcs, arc_sources = arcs_from_edges(lines, edges, nodes)
-    arcs = cut_lineage(arcs.withColumn("arc_id", F.monotonically_increasing_id()))
-    arc_sources = cut_lineage(arc_sources)
+    return NodedLinework(lines, cut_lineage(arcs.withColumn("arc_id", F.monotonically_increasing_id())), cut_lineage(arc_sources), grid)
+
+
+def road_topology(connector_lines: DataFrame, road_segments: DataFrame, road_edges: DataFrame,
+                  grid: float = DEFAULT_GRID, srid: int = DEFAULT_SRID,
+                  others: dict[str, DataFrame] | None = None) -> RoadTopology:
+    """Node and polygonize the merged road linework; ``others`` are further layers of lines that cut it."""
+    noded = node_linework({"connectors": connector_lines, "road_segments": road_segments, "road_edges": road_edges, **(others or {})},
+                          grid, srid)
     unit = grid / NODE_REFINE
-    poly = faces_from_arcs(arcs.select("arc_id", "verts"), unit)
-    return RoadTopology(lines=lines, arcs=arcs, arc_sources=arc_sources, faces=poly["faces"], rings=poly["rings"],
+    poly = faces_from_arcs(noded.arcs.select("arc_id", "verts"), unit)
+    return RoadTopology(lines=noded.lines, arcs=noded.arcs, arc_sources=noded.arc_sources, faces=poly["faces"], rings=poly["rings"],
                         face_arcs=poly["face_arcs"], hedges=poly["hedges"], bridges=poly["bridges"],
                         touches=poly["touches"], grid=grid)
 
