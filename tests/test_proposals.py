@@ -1,4 +1,4 @@
-"""Nearest neighbours and the connectors they propose."""
+"""Connectors from any line layer, and proposals for missing ones."""
 
 import random
 
@@ -10,7 +10,7 @@ from topomend.operators.nearest import nearest_others
 from topomend.plans import linking, proposals
 from topomend.schema import GEOM
 from topomend.session import new_work_dir
-from topomend.sources.connectors import parse_connectors
+from topomend.sources.connectors import import_line_layer, parse_connectors
 from topomend.sources.layers import read_layer, read_layers
 
 LINES = T.StructType([T.StructField("id", T.LongType()), T.StructField("geom", GEOM)])
@@ -62,3 +62,24 @@ def test_proposals_over_given_roads(spark, data_dir):
     expected = sorted((*xy(i), *xy(j), ends[i].edge_id, ends[j].edge_id) for i, (j, _) in near.items() if near[j][0] == i and xy(i) < xy(j))
     found = proposals.propose_connectors(spark, root).collect()
     assert sorted((r.from_x, r.from_y, r.to_x, r.to_y, r.from_edge_id, r.to_edge_id) for r in found) == expected != []
+
+
+def test_any_line_layer_links_the_same_edges(spark):
+    edges = spark.createDataFrame([(7, line((0, 2), (10, 2))), (8, line((0, -2), (10, -2)))], LINES)
+    road = spark.createDataFrame([(1, line((0, 0), (10, 0)), "1")], T.StructType([*LINES.fields, T.StructField("segment_type", T.StringType())]))
+    both = {"kind": "line", "srid": 5016, "parts": line((0, -2), (0, 2))["parts"] + line((10, -2), (10, 2))["parts"]}
+    layer = spark.createDataFrame([(5, both, "a"), (5, both, "a"), (6, line((3, 9), (4, 9)), None)],
+                                  T.StructType([T.StructField("GID", T.LongType()), T.StructField("Shape", GEOM), T.StructField("Note", T.StringType())]))
+    out = new_work_dir(spark, "any_layer")
+    found = linking.run_link_job(spark, "", out, layers={"road_segments": road, "road_edges": edges}, connector_layer=layer)
+    assert sorted((r.segment_id, r.edge_id, r.face_area) for r in found.links.collect()) == [(1, 7, 20), (1, 8, 20)]
+    stored = import_line_layer(layer.filter("Note = 'a'"), f"{out}/connectors")
+    assert stored.columns == ["gid", "layer_gid", "geom", "note"]
+    assert sorted((r.gid, r.layer_gid, len(r.geom.parts), r.note) for r in stored.collect()) == [(1, 5, 2, "a"), (2, 5, 2, "a")]
+    with pytest.raises(ValueError, match="clash"):
+        import_line_layer(layer.withColumn("layer_gid", layer["GID"]), out)
+    with pytest.raises(ValueError, match="one geometry"):
+        import_line_layer(layer.drop("Shape"), out)
+    with pytest.raises(Exception, match="is not line"):
+        import_line_layer(spark.createDataFrame([(1, {**both, "kind": "polygon"})], LINES), f"{out}/connectors")
+    assert spark.read.parquet(f"{out}/connectors/connector_lines").count() == 2  # the earlier import is still there

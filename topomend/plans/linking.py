@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topomend.functions.geometry import last_item_col, n_vertices_col, usable_col
+from topomend.functions.geometry import last_item_col, n_vertices_col, ring_length_col, usable_col
 from topomend.operators.filters import UNLINKED_SEGMENT_TYPES, linkable_segments
 from topomend.operators.noding import (
     DEFAULT_GRID, NODE_REFINE, arcs_from_edges, line_parts, node_flags, part_length_col, part_segments,
@@ -32,7 +32,7 @@ from topomend.operators.numbering import number_rows
 from topomend.operators.polygonize import faces_from_arcs
 from topomend.schema import DEFAULT_SRID
 from topomend.session import cut_lineage, new_work_dir
-from topomend.sources.connectors import import_connectors, parse_connectors
+from topomend.sources.connectors import ConnectorImport, import_connectors, import_line_layer, parse_connectors
 from topomend.sources.layers import read_layer, read_layers, table_path
 
 
@@ -162,14 +162,19 @@ def other_srid_rows(road_segments: DataFrame, road_edges: DataFrame, srid: int =
 def run_link_job(spark: SparkSession, root: str, out_root: str, grid: float = DEFAULT_GRID,
                  srid: int = DEFAULT_SRID, match: str = "lineage",
                  layers: dict[str, DataFrame] | None = None,
-                 exclude_types=UNLINKED_SEGMENT_TYPES) -> LinkResult:
+                 exclude_types=UNLINKED_SEGMENT_TYPES, connector_layer: DataFrame | None = None) -> LinkResult:
     """Import connectors, link road edges and write links, unlinked edges and reports under ``out_root``.
 
     ``layers`` may supply the road_segments and road_edges to link (for
     example freshly snapped ones); by default they are read from ``root``.
-    ``exclude_types`` are the segment types that never get edges.
+    ``exclude_types`` are the segment types that never get edges. ``connector_layer`` is any layer of lines
+    to take as connectors, in place of the table under ``root``.
     """
-    imp = import_connectors(spark, table_path(root, "connectors"), f"{out_root}/connectors", srid)
+    if connector_layer is None:
+        imp = import_connectors(spark, table_path(root, "connectors"), f"{out_root}/connectors", srid)
+    else:
+        lines = import_line_layer(connector_layer, f"{out_root}/connectors", srid)
+        imp = ConnectorImport(lines, spark.createDataFrame([], "gid long, reason string, geojson string"))
     L = layers or read_layers(spark, root, "road_segments", "road_edges")
     topo = road_topology(imp.lines, L["road_segments"], L["road_edges"], grid, srid)
     links = number_links(link_pairs(topo, L["road_segments"], match, exclude_types))
@@ -203,6 +208,16 @@ def import_connectors_query(spark: SparkSession, root: str) -> DataFrame:
     return connector_vertex_rows(imp.lines)
 
 
+def import_line_layer_query(spark: SparkSession, root: str) -> DataFrame:
+    """Import the connector lines as a layer of unknown columns without a key; one row per line with its size."""
+    drawn = parse_connectors(read_layer(spark, root, "connectors")).lines
+    layer = drawn.select(F.col("label").alias("LABEL"), F.col("created_at").alias("Created_At"), F.col("geom").alias("Shape"))
+    lines = import_line_layer(layer, new_work_dir(spark, "import_line_layer"))
+    length = F.aggregate(F.flatten("geom.parts"), F.lit(0.0), lambda total, part: total + ring_length_col(part))
+    return lines.select("gid", "label", "created_at", F.size("geom.parts").alias("n_parts"), n_vertices_col("geom").cast("int").alias("n_vertices"),
+                        length.alias("length"))
+
+
 def rejected_connectors(spark: SparkSession, root: str) -> DataFrame:
     """Connector rows that cannot be used as lines, with the reason."""
     return parse_connectors(read_layer(spark, root, "connectors")).rejected

@@ -22,7 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topomend.schema import DEFAULT_SRID, LAYER_SCHEMAS
+from topomend.operators.layer_ops import check_layer
+from topomend.operators.numbering import number_rows
+from topomend.schema import GEOM, DEFAULT_SRID, LAYER_SCHEMAS
 from topomend.sources.layers import check_schema
 
 LINE_TYPES = ("LineString", "MultiLineString")
@@ -101,3 +103,25 @@ def connector_vertex_rows(lines: DataFrame) -> DataFrame:
     parts = lines.select("gid", F.posexplode("geom.parts").alias("part", "_p"))
     v = parts.select("gid", "part", F.posexplode(F.get("_p", 0)).alias("pos", "v"))
     return v.select("gid", F.col("part").cast("int"), F.col("pos").cast("int"), "v.x", "v.y")
+
+
+def import_line_layer(layer: DataFrame, out_root: str, srid: int = DEFAULT_SRID) -> DataFrame:
+    """Store any layer of lines as connectors below ``out_root``, replacing an earlier import; returns what was stored.
+
+    Column names become lower case, and the one geometry column becomes ``geom``. Each row gets a key ``gid`` from 1 to n;
+    a column that has this name already is kept as ``layer_gid``. All other columns and values stay, and so do multi-part
+    lines and equal rows. The import fails if the layer has no geometry column of its own, two columns whose names differ
+    in case only, or a row that isn't a line in the reference system ``srid``.
+    """
+    shapes = [f.name.lower() for f in layer.schema.fields if f.dataType == GEOM]
+    if len(shapes) != 1:
+        raise ValueError(f"a line layer has one geometry column, not {len(shapes)}")
+    names = {shapes[0]: "geom", "gid": "layer_gid"}
+    columns = [names.get(c.lower(), c.lower()) for c in layer.columns]
+    if len(set(columns)) < len(columns):
+        raise ValueError(f"column names clash: {', '.join(sorted(columns))}")
+    # Numbering goes through all rows, so a layer that isn't fit fails before an earlier import is replaced.
+    rows = check_layer(layer.toDF(*columns), ("line",), srid, "geom.kind").withColumn("_order", F.xxhash64(*columns))
+    path = f"{out_root.rstrip('/')}/connector_lines"
+    number_rows(rows, ["_order"], "gid").select("gid", *columns).write.mode("overwrite").parquet(path)
+    return layer.sparkSession.read.parquet(path)
