@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,3 +187,15 @@ def test_text_scores(spark):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
     assert class_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
     assert all(r.n_known == 0 for r in class_model.score_texts(docs.limit(3), F.lit(False)).collect())
+
+
+def test_only_shared_cells_stay_however_rows_are_batched():
+    rng = np.random.default_rng(4)
+    rows = sorted(map(tuple, rng.integers(0, 40, (120, 2)).tolist())) + [(50, 1)] * 5 + [(51, 1), (51, 1), (51, 2), (51, 2)]
+    expected = sorted({r for r in rows if len({i for c, i in rows if c == r[0]}) > 1})
+    for size in (1, 2, 3, 7, 500):
+        cut = [rows[i:i + size] for i in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array([r[i] for r in part], pa.int64()) for i in (0, 1)], names=["cell", "set_id"])
+                   for part in cut]
+        found = pa.Table.from_batches(near_copies.shared_cells(iter(batches))).to_pydict()
+        assert list(zip(found["cell"], found["set_id"])) == expected

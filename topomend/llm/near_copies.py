@@ -7,7 +7,9 @@ space, and uses pivots where documents are close:
 1. Sets within distance r differ in at most ``r / (2 - r)`` of their summed sizes. N-grams are dealt by hash into
    more parts than that number, so that two such sets agree wholly in some parts. Documents with equal
    n-grams in a part meet in a cell. Empty parts say nothing, and there are enough parts for two sets to agree
-   in a filled one too; only a set with very many empty parts goes to the cells of these. The number of parts
+   in a filled one too; only a set with very many empty parts goes to the cells of these. If two sets differ in d
+   n-grams at most, the first part in which they agree, in an order by hash, is among the first d + 1 of both, so only
+   these lead to cells. The number of parts
    depends on the size class; a document near the edge of its class is replicated to the next.
 2. Within a cell, short sketches tell which documents differ too much to be linked. The others make up regions,
    over all cells, and no link leads out of a region. Each region has a pivot, the
@@ -108,15 +110,37 @@ def cells(grams: np.ndarray, sizes: np.ndarray, least: Fraction) -> tuple[np.nda
         index = (np.arange(len(row)) - first[row]).astype(np.uint64)
         filled = part != 0
         empty = m - np.bincount(row[filled], minlength=len(sizes))
-        # Agreeing parts outnumber a set's empty ones: then two linked sets agree in a filled part.
-        told = filled | (m - np.minimum(reach, apart[np.maximum(level, 0)]) <= empty)[row]
-        names.append(mix(part + mix(index * np.uint64(4096) + level[row].astype(np.uint64)))[told])
+        name = mix(part + mix(index * np.uint64(4096) + level[row].astype(np.uint64)))
+        most = np.minimum(reach, apart[np.maximum(level, 0)])
+        # Where agreeing parts outnumber a set's empty ones, two linked sets agree in a filled part.
+        hollow = (m - most <= empty)[row]
+        order = np.lexsort((name, ~filled, row))
+        place = np.arange(len(row)) - first[row]
+        told = order[hollow | (place <= most[row]) & filled[order]]
+        names.append(name[told])
         rows.append(row[told])
     row = np.concatenate(rows)
     order = np.argsort(row, kind="stable")
     return np.concatenate(names)[order].view(np.int64), np.bincount(row, minlength=len(sizes))
 
 
+def shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct rows (cell, set_id) of cells that hold several sets; rows come sorted."""
+    last, given = None, False  # the row before this batch, and whether it was given out
+    for batch in batches:
+        cell, ids = (np.append(np.array([x], np.int64)[:last is not None], batch[c].to_numpy())
+                     for c, x in zip(("cell", "set_id"), last or (0, 0)))
+        if not len(cell):
+            continue
+        new = np.append(True, (cell[1:] != cell[:-1]) | (ids[1:] != ids[:-1]))
+        cell, ids = cell[new], ids[new]
+        same = cell[1:] == cell[:-1]
+        keep = np.append(same, False) | np.insert(same, 0, False)
+        keep[0] &= not given
+        last, given = (cell[-1], ids[-1]), bool(keep[-1] or given and len(cell) == 1)
+        yield pa.RecordBatch.from_arrays([pa.array(cell[keep]), pa.array(ids[keep])], names=["cell", "set_id"])
+
+
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the sizes of their sets' intersection and union."""
     left = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("grams").alias("x")), "a")
@@ -337,9 +361,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, least: Fraction = Fraction
     kind = docs.schema[key].dataType.simpleString()
     docs.mapInArrow(sketch, f"`{key}` {kind}, n_shingles long, set_id long, cells array<long>").write.parquet(f"{work}/cells")
     rows = spark.read.parquet(f"{work}/cells")
-    dealt = rows.select(F.explode("cells").alias("cell"), "set_id")
-    shared = dealt.groupBy("cell").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter("a <> b").select("cell")
-    members = cut_lineage(dealt.join(shared.hint("shuffle_hash"), "cell").distinct())
+    members = cut_lineage(rows.select(F.explode("cells").alias("cell"), "set_id").repartition("cell")
+                          .sortWithinPartitions("cell", "set_id").mapInArrow(shared_cells, "cell long, set_id long"))
 
     def texts_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
