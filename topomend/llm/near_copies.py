@@ -43,6 +43,8 @@ CLASS = 1.6
 SPARE = 5
 #: A region of so many different sets or fewer isn't divided further but compared in one task.
 LEAF = 3072
+#: Names of so many sets or fewer go to every task, 16 bytes each, to find their texts before these are exchanged.
+SENT_NAMES = 1_000_000
 #: The longest sketch, in words of 64 bits. Sketches of sets with far more n-grams than bits can't tell them apart.
 SKETCH = 64
 
@@ -350,18 +352,28 @@ def near_copy_groups(docs: DataFrame, words: int = 5, least: Fraction = Fraction
     docs = docs.select(F.col(key), F.col(text).alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in text_slices(whole, "text"):
+                grams, sizes = shingle_sets(batch["text"], words)
+                yield pa.RecordBatch.from_arrays([batch[key], pa.array(sizes), pa.array(set_ids(grams, sizes))],
+                                                 names=[key, "n_shingles", "set_id"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_slices(whole, "text"):
                 grams, sizes = shingle_sets(batch["text"], words)
                 names, counts = cells(grams, sizes, least)
-                yield pa.RecordBatch.from_arrays(
-                    [batch[key], pa.array(sizes), pa.array(set_ids(grams, sizes)), list_column(names, counts)],
-                    names=[key, "n_shingles", "set_id", "cells"])
+                ids = set_ids(grams, sizes)
+                once = np.isin(np.arange(len(ids)), np.unique(ids, return_index=True)[1])
+                told = np.repeat(once, counts)
+                yield pa.RecordBatch.from_arrays([pa.array(names[told]), pa.array(np.repeat(ids, counts)[told])],
+                                                 names=["cell", "set_id"])
 
     kind = docs.schema[key].dataType.simpleString()
-    docs.mapInArrow(sketch, f"`{key}` {kind}, n_shingles long, set_id long, cells array<long>").write.parquet(f"{work}/cells")
-    rows = spark.read.parquet(f"{work}/cells")
-    members = cut_lineage(rows.select(F.explode("cells").alias("cell"), "set_id").repartition("cell")
+    docs.mapInArrow(sketch, f"`{key}` {kind}, n_shingles long, set_id long").write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    # Cells take more room than the texts have, so they are worked out again instead of being stored.
+    members = cut_lineage(docs.select("text").mapInArrow(deal, "cell long, set_id long").repartition("cell")
                           .sortWithinPartitions("cell", "set_id").mapInArrow(shared_cells, "cell long, set_id long"))
 
     def texts_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -379,8 +391,11 @@ def near_copy_groups(docs: DataFrame, words: int = 5, least: Fraction = Fraction
                     [batch["set_id"], list_column(grams.view(np.int64), sizes), list_column(bits.view(np.int64), widths)],
                     names=["set_id", "grams", "sketch"])
 
+    wanted = cut_lineage(members.select("set_id").distinct())
+    if wanted.count() <= SENT_NAMES:
+        wanted = F.broadcast(wanted)
     docs.select("text").mapInArrow(texts_once, "set_id long, text string") \
-        .join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.first("text").alias("text")) \
+        .join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("text").alias("text")) \
         .mapInArrow(members_of, "set_id long, grams array<long>, sketch array<long>").write.parquet(f"{work}/sets")
     linked = link_sets(members, spark.read.parquet(f"{work}/sets"), least)
     named = rows.select(key, "n_shingles", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left") \
