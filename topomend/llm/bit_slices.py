@@ -7,8 +7,10 @@ from the most significant digit downward; rows that tie at the boundary are take
 
 Tiles and blocks of queries meet by an equi-join on the tile, and every meeting returns k rows per query at most.
 
-Vectors that are null, empty, or hold null, non-finite or huge (``MAX_COMPONENT``) components take no part. A query
-is compared with vectors of its own length. Rows without an id take no part. An empty table gives an empty table.
+Vectors that are null, empty, or hold null or non-finite components take no part. All others do; the search fails, and
+says why, where a component (``TOO_LARGE``) or a score is too large for whole numbers of 64 bits. A query
+is compared with vectors of its own length. Rows without an id take no part. Rows that repeat an id are ranked one by one,
+and never for a query of that id. An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from topomend.session import cut_lineage
 
 SCALE = 1024
-MAX_COMPONENT = 1 << 18
+#: Components of this size and more don't fit into whole numbers of 64 bits once they are scaled and compared.
+TOO_LARGE = float(1 << 52)
 TILE_ROWS = 16_384
 BLOCK_QUERIES = 128
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -46,7 +49,7 @@ def add_scores(slices: np.ndarray, queries: np.ndarray) -> tuple[list[np.ndarray
     Where q is negative, v is the complement of the row's value, so that no term is negative.
     """
     dims, digits, words = slices.shape
-    pending: list[list[np.ndarray]] = [[] for _ in range(digits + 64)]
+    pending: list[list[np.ndarray]] = [[] for _ in range(digits + 96)]
 
     def add(weight: int, bitmap: np.ndarray) -> None:
         while True:
@@ -107,8 +110,16 @@ def search_tile(slices: np.ndarray, low: np.ndarray, ids: np.ndarray, query_ids:
     query = np.repeat(np.arange(len(queries)), [len(x) for x in best])
     at = np.concatenate(best)
     word, bit = at >> 6, (at & 63).astype(np.uint64)
-    score = sum(((d[query, word] >> bit) & np.uint64(1)).astype(np.int64) << i for i, d in enumerate(digits))
-    return query_ids[query], ids[at], score + (correction + queries @ low)[query]
+    held = [((d[query, word] >> bit) & np.uint64(1)).astype(np.int64) for d in digits]
+    # Whole numbers wrap round on the way, but end up right where the score itself fits.
+    score = sum((h << i for i, h in enumerate(held[:64])), np.zeros(len(at), np.int64)) + (correction + queries @ low)[query]
+    size = float((1 << slices.shape[1]) - 1)
+    shift = queries.astype(float) @ low.astype(float) - size * np.where(queries < 0, np.abs(queries), 0).astype(float).sum(axis=1)
+    about = sum((h * 2.0 ** i for i, h in enumerate(held)), shift[query])
+    if (np.abs(about) >= 2.0 ** 63).any():
+        row = int(np.argmax(np.abs(about)))
+        raise OverflowError(f"the score of vectors {query_ids[query[row]]} and {ids[at[row]]} doesn't fit into 64 bits")
+    return query_ids[query], ids[at], score
 
 
 def _tiles(batches: Iterator[pa.RecordBatch], limit: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -132,10 +143,12 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 10, key: s
                        vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the k rows with the highest inner product for each row with ``is_query``."""
     usable = F.size(vector) > 0
-    fine = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < MAX_COMPONENT, F.lit(False)))
+    fine = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    whole = lambda x: F.when(F.abs(x) < TOO_LARGE, F.floor(x * SCALE)).otherwise(
+        F.raise_error(F.concat(F.lit("a vector component is too large for whole scores: "), x.cast("string"))))
     rows = vectors.filter(F.col(key).isNotNull() & usable & fine).select(
         F.col(key).cast("long").alias("id"), F.coalesce(is_query, F.lit(False)).alias("is_query"),
-        F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"))
+        F.transform(vector, lambda x: whole(x.cast("double"))).alias("vector"))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
