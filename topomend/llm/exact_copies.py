@@ -111,7 +111,7 @@ def mark_copies(docs: DataFrame, catalogue: DataFrame, key: str = "doc_id", text
 
 def mark_copies_within(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``mark_copies`` for a table on its own: its older half of ids is the catalogue for the other."""
-    middle = docs.agg(((F.min(key) + F.max(key)) / 2).alias("m")).first()["m"]
+    middle = docs.agg((F.min(key) / 2 + F.max(key) / 2).alias("m")).first()["m"]
     old = F.coalesce(F.col(key) < F.lit(middle), F.lit(False))
     catalogue = merge_catalogue(digest_groups(docs.filter(old), key, text), digest_groups(docs.filter(~old), key, text))
     return mark_copies(docs, cut_lineage(catalogue), key, text)
