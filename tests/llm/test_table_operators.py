@@ -168,6 +168,29 @@ def test_top_products_equal_brute_force(spark):
     assert bit_slices.nearest_by_product(table.limit(0), F.col("vec_id") % 100 == 0).count() == 0
 
 
+def test_products_of_large_components(spark):
+    rng = random.Random(8)
+    rows = [(i, [rng.uniform(-1, 1) * 10 ** rng.choice([0, 3, 6]) for _ in range(4)]) for i in range(1, 60)]
+    rows += [(100, [1.0, -2.0, 0.5, 3e5]), (200, [-3e5, 0.1, 0.2, 0.3]), (61, [0.0, 0.0, 0.0, 3e5])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
+    for q in (100, 200):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:10]
+        found = bit_slices.nearest_by_product(table, F.col("vec_id") == q).orderBy("rank").collect()
+        assert [(-r.score, r.vec_id) for r in found] == best
+    for huge, message in ((1e9, "vectors 100 and"), (1e300, "too large")):
+        more = table.unionByName(spark.createDataFrame([(62, [0.0, 0.0, 0.0, huge * 1e3])], table.schema))
+        with pytest.raises(Exception, match=message):
+            bit_slices.nearest_by_product(more, F.col("vec_id") == 100).collect()
+
+
+def test_exact_copies_with_the_largest_ids(spark):
+    top = 2 ** 63 - 1
+    docs = spark.createDataFrame([(top, "a"), (top - 1, "a"), (top - 2, "b"), (-top, "b")], "doc_id long, text string")
+    assert {(r.doc_id, r.keep_id) for r in exact_copies.copies_report(docs).collect()} == {
+        (top, top), (top - 1, top), (top - 2, top - 2), (-top, top - 2)}
+
+
 def test_text_scores(spark):
     rng = random.Random(1)
     nouns, verbs = [f"n{i}" for i in range(40)], [f"v{i}" for i in range(40)]

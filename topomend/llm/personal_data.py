@@ -46,7 +46,8 @@ _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\s,;:!?\"'<>]*[0-9@][^\s,;:!?\"'<>]*")
+# Begins at the first character of a word only, and never goes back, so that long words without a digit are read once.
+_WORD = re.compile(r"(?<![^\s,;:!?\"'<>])[^\s,;:!?\"'<>0-9@]*+[0-9@][^\s,;:!?\"'<>]*+")
 _HOLDS = np.zeros(256, dtype=bool)
 _HOLDS[[*range(ord("0"), ord("9") + 1), ord("@")]] = True
 
@@ -81,7 +82,7 @@ def _shape(word: str) -> int:
     """The slot of a word's shape: runs of digits with their length, runs of letters without."""
     said = re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", re.sub(r"[^\W\d_]+", "a", word))
     h = 0
-    for c in said[:64]:
+    for c in said:
         h = (h * 1000003 ^ ord(c)) & 0xFFFFFFFF
     return (h ^ h >> 15) % SHAPES
 
