@@ -40,5 +40,5 @@ def test_update_says_which_rows_the_second_delivery_changed(spark, data_dir):
     assert sorted(map(str, found.drop(columns="run").itertuples(index=False, name=None))) == \
         sorted(map(str, expected.itertuples(index=False, name=None)))
     early = found["valid_from"] < "2026-01-01"
-    assert set(found["run"][~early]) == {2} and set(found["run"][early]) == {1, 2}
+    assert set(found["run"][~early]) == {2} and set(found["run"][early]) == {1}  # no later contour meets these
     assert found.groupby(["id", "valid_from"])["run"].nunique().max() == 1
