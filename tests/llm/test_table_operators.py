@@ -212,6 +212,28 @@ def test_text_scores(spark):
     assert all(r.n_known == 0 for r in class_model.score_texts(docs.limit(3), F.lit(False)).collect())
 
 
+def test_rare_words_get_a_class_by_their_neighbours(spark):
+    # More nouns and verbs than there are words with a unit of their own, with endings that say nothing.
+    rng = np.random.default_rng(8)
+    word = lambda kind: f"{kind}{rng.integers(1500)}x"
+    texts = [" ".join(f"the {word('n')} will {word('v')}" for _ in range(40)) for _ in range(700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = [r for r in class_model.score_texts(docs, F.col("doc_id") % 7 != 2).collect() if not r.learnt]
+    # Two of four words are certain, and the others are one of 1,500 each.
+    ideal = -2 * 40 * math.log10(1500)
+    assert len(held) == 100 and all(1.12 * ideal < r.score < 0.98 * ideal for r in held)
+
+
+def test_best_class_is_the_one_with_the_highest_likelihood():
+    rng = np.random.default_rng(5)
+    n = class_model.CLASSES
+    pairs, beside = rng.integers(0, 900, (n, n)).astype(float), rng.integers(0, 4, (20, 2 * n)).astype(float)
+    size = pairs.sum(0) + n / 2
+    want = [max(range(n), key=lambda c: sum(row[g] * math.log((pairs[g, c] + 0.5) / size[c])
+                                            + row[n + g] * math.log((pairs[c, g] + 0.5) / size[c]) for g in range(n))) for row in beside]
+    assert class_model.best_classes(beside, pairs).tolist() == want
+
+
 def test_only_shared_cells_stay_however_rows_are_batched():
     rng = np.random.default_rng(4)
     rows = sorted(map(tuple, rng.integers(0, 40, (120, 2)).tolist())) + [(50, 1)] * 5 + [(51, 1), (51, 1), (51, 2), (51, 2)]

@@ -5,9 +5,10 @@ that of the word within its class: ``P(w | v) = P(c(w) | c(v)) * (n(w) + 1) / (N
 without white space, A-Z read as a-z, and every text is closed by an end mark that counts as a word.
 
 Classes are found by exchange: units are moved, one after another, to the class that raises the likelihood of the
-training texts most. The most frequent words are a unit each. All others are grouped by their last letters, so that
-rare and new words have a class too. How often each unit has each class beside it is counted over all training texts
-in every round; only these counts, of a fixed size, come to the driver.
+training texts most. The most frequent words are a unit each, all others are first grouped by their last letters. How often each
+unit has each class beside it is counted over all training texts in every round; only these counts, of a fixed size,
+come to the driver. Then every other word of the training texts moves to the class that suits its own neighbours best.
+Only words that they don't have keep the class of their ending.
 
 Counts of all words stay distributed. Words that make up ``FREQUENT`` or more of the text, at most ``1 / FREQUENT``
 of them, are broadcast; the rest are joined.
@@ -23,6 +24,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,20 +79,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Vocabulary:
-    """Frequent words, ascending, with their counts and units; all other words have the unit of their ending."""
+    """Frequent words, ascending, with their counts, and the unit of every code.
+
+    A token's code is the place of its word here, or -1 less the ending for all other words. ``units`` has the units of
+    frequent words first and those of endings last, backward, so that any code is an index into it.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     units: np.ndarray
 
-    def look_up(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Unit, and count or -1, of each word."""
+    def codes(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
         if not len(self.words):
-            return endings + WORD_UNITS, np.full(len(words), -1)
+            return -1 - endings
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        known = self.words[at] == words
-        own = known & (self.units[at] >= 0)
-        return np.where(own, self.units[at], endings + WORD_UNITS), np.where(known, self.counts[at], -1)
+        return np.where(self.words[at] == words, at, -1 - endings)
 
 
 def exchange(classes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -117,31 +121,63 @@ def exchange(classes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
     return classes
 
 
-def _beside(coded: DataFrame, classes: np.ndarray) -> np.ndarray:
+def _pairs(coded: DataFrame, units: Broadcast, classes: np.ndarray) -> np.ndarray:
     """Counts (side, unit, class) of each unit after and before each class, over all texts."""
     shared = coded.sparkSession.sparkContext.broadcast(classes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * UNITS * CLASSES, dtype=np.int64)
         for batch in batches:
-            units, before = _neighbours(batch["units"])
-            own = shared.value
-            total += np.bincount(np.concatenate([units * CLASSES + own[before],
-                                                 (UNITS + before) * CLASSES + own[units]]), minlength=len(total))
+            own = units.value[batch["codes"].flatten().to_numpy()].astype(np.int64)
+            before = np.roll(own, 1)  # every text ends with the end mark, so the next one begins after it
+            total += np.bincount(np.concatenate([own * CLASSES + shared.value[before],
+                                                 (UNITS + before) * CLASSES + shared.value[own]]), minlength=len(total))
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
 
     out = np.zeros(2 * UNITS * CLASSES)
-    counted = coded.select("units").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    counted = coded.select("codes").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
     out[counted["at"].to_numpy(np.int64)] = counted["n"]
     return out.reshape(2, UNITS, CLASSES)
 
 
-def _neighbours(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All units in a row and the unit before each; a text begins after an end mark."""
-    units = lists.flatten().to_numpy().astype(np.int64)
-    before = np.roll(units, 1)  # every text ends with the end mark, so the next one begins after it
-    return units, before
+def best_classes(beside: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The class that suits each word best, from how often it follows (first half) and precedes each class.
+
+    ``pairs[g, c]`` is how often class c follows class g. What a word adds to the likelihood is linear in its own counts,
+    since one word changes those of a class very little.
+    """
+    size = pairs.sum(0) + CLASSES / 2
+    return (beside @ (np.log(np.concatenate([pairs, pairs.T]) + 0.5) - np.log(size))).argmax(1)
+
+
+def _classes_of_words(coded: DataFrame, vocabulary: Broadcast, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """(word, class) of every word of the texts that isn't a unit of its own, by the classes beside it."""
+    by_code = coded.sparkSession.sparkContext.broadcast(classes[vocabulary.value.units])
+
+    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch["codes"].flatten().to_numpy()
+            own = by_code.value[codes]
+            words = np.empty(len(codes), dtype=np.int64)
+            words[codes < 0] = batch["rare"].flatten().to_numpy()
+            words[codes >= 0] = vocabulary.value.words[codes[codes >= 0]]
+            grouped = vocabulary.value.units[codes] >= WORD_UNITS
+            kinds, which = np.unique(words[grouped], return_inverse=True)
+            at, n = np.unique(np.concatenate([which * 2 * CLASSES + np.roll(own, 1)[grouped],
+                                              which * 2 * CLASSES + CLASSES + np.roll(own, -1)[grouped]]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(kinds[at // (2 * CLASSES)]), pa.array((at % (2 * CLASSES)).astype(np.int16)),
+                                              pa.array(n)], names=["word", "at", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, at = np.zeros((batch.num_rows, 2 * CLASSES)), batch["beside"].flatten()
+            row = np.repeat(np.arange(batch.num_rows), pa.compute.list_value_length(batch["beside"]).to_numpy())
+            counts[row, at.field("at").to_numpy()] = at.field("n").to_numpy()
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(best_classes(counts, pairs).astype(np.int8))], names=["word", "class"])
+
+    return coded.select("codes", "rare").mapInArrow(beside, "word long, at short, n long").groupBy("word", "at").agg(F.sum("n").alias("n")) \
+        .groupBy("word").agg(F.collect_list(F.struct("at", "n")).alias("beside")).mapInArrow(choose, "word long, class byte")
 
 
 def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -156,63 +192,94 @@ def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
         .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")).write.parquet(f"{work}/words")
     words = spark.read.parquet(f"{work}/words")
     n_all, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.filter(F.col("n") >= FREQUENT * n_all).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    units = np.where(np.arange(len(top)) < WORD_UNITS, np.arange(len(top)), -1)
-    order = np.argsort(top["word"].to_numpy(np.int64))
-    vocabulary = Vocabulary(*(x[order] for x in (top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), units)))
-    shared = spark.sparkContext.broadcast(vocabulary)
+    top = words.filter((F.col("n") >= FREQUENT * n_all) | (F.col("word") == int(END))).toPandas()
+    top = top.assign(last=top["word"] != END).sort_values(["last", "n", "word"], ascending=[True, False, True])
+    own = np.arange(len(top)) < WORD_UNITS
+    top["unit"] = np.where(own, np.arange(len(top)), WORD_UNITS + top["ending"])
+    top = top.sort_values("word")
+    endings = np.arange(WORD_UNITS, UNITS)[::-1]
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64),
+                                                         np.concatenate([top["unit"].to_numpy(np.int64), endings])))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_slices(whole, "text"):
-                w, endings, n = tokens(batch["text"])
-                unit, count = shared.value.look_up(w, endings)
-                rare, doc = count < 0, np.repeat(np.arange(len(n)), n)
-                logs = np.bincount(doc, weights=np.log10(np.where(rare, 0, count) + 1.0), minlength=len(n))
+                w, ending, n = tokens(batch["text"])
+                codes = vocabulary.value.codes(w, ending)
+                rare, doc = codes < 0, np.repeat(np.arange(len(n)), n)
                 known = np.bincount(doc[~rare], minlength=len(n))
+                logs = np.bincount(doc[~rare], weights=np.log10(vocabulary.value.counts[codes[~rare]] + 1.0), minlength=len(n))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"], batch["learnt"], pa.array(n), pa.array(known), pa.array(logs),
-                     list_column(unit.astype(np.int16), n), list_column(w[rare], n - known)],
-                    names=["id", "learnt", "n_tokens", "known", "logs", "units", "rare"])
+                    [batch["id"], batch["learnt"], pa.array(n), pa.array(known), pa.array(logs.astype(float)),
+                     list_column(codes.astype(np.int32), n), list_column(w[rare], n - known)],
+                    names=["id", "learnt", "n_tokens", "known", "logs", "codes", "rare"])
 
     docs.mapInArrow(encode, T.StructType([docs.schema["id"]] + T._parse_datatype_string(
-        "learnt boolean, n_tokens long, known long, logs double, units array<short>, rare array<long>").fields)) \
+        "learnt boolean, n_tokens long, known long, logs double, codes array<int>, rare array<long>").fields)) \
         .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work}/coded")
     coded = spark.read.parquet(f"{work}/coded")
+    learnt, units = coded.filter("learnt"), spark.sparkContext.broadcast(vocabulary.value.units)
 
     classes = np.arange(UNITS) % CLASSES
     for _ in range(ROUNDS):
-        classes = exchange(classes, *_beside(coded.filter("learnt"), classes))
-    left, _ = _beside(coded.filter("learnt"), classes)
-
-    # Distinct words of each unit: frequent ones have their own; the others are counted by ending.
-    distinct = np.zeros(UNITS)
-    for row in words.groupBy("ending").count().collect():
-        distinct[WORD_UNITS + row["ending"]] = row["count"]
-    own = top.iloc[:WORD_UNITS]
-    distinct[:len(own)] = 1
-    np.subtract.at(distinct, WORD_UNITS + own["ending"].to_numpy(np.int64), 1)
-    size = np.bincount(classes, weights=left.sum(1), minlength=CLASSES)
-    kinds = np.bincount(classes, weights=distinct, minlength=CLASSES)
+        classes = exchange(classes, *_pairs(learnt, units, classes))
     pairs = np.zeros((CLASSES, CLASSES))
-    np.add.at(pairs.T, classes, left)
+    np.add.at(pairs.T, classes, _pairs(learnt, units, classes)[0])
+
+    # All other words of the training texts get a class by their own neighbours; endings are left for new words.
+    words.join(_classes_of_words(learnt, vocabulary, classes, pairs), "word").select("word", "n", "class").write.parquet(f"{work}/classes")
+    others = spark.read.parquet(f"{work}/classes")
+    by_code = classes[vocabulary.value.units].astype(np.int8)
+    frequent = others.filter(F.col("n") >= FREQUENT * n_all).toPandas()
+    by_code[np.searchsorted(vocabulary.value.words, frequent["word"].to_numpy(np.int64))] = frequent["class"]
+    kinds = np.bincount(classes[:min(len(top), WORD_UNITS)], minlength=CLASSES).astype(float)
+    for row in others.groupBy("class").count().collect():
+        kinds[row["class"]] += row["count"]
+    table = spark.sparkContext.broadcast(by_code)
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, n = batch["codes"].flatten().to_numpy(), batch["n_tokens"].to_numpy()
+            own = table.value[codes]
+            # Where the rare words of each row begin among those of all rows; new words keep the class of their ending.
+            rare, n_rare = np.flatnonzero(codes < 0), n - batch["known"].to_numpy()
+            seen = batch["seen"].flatten()
+            first = np.repeat(np.cumsum(n_rare) - n_rare, pa.compute.fill_null(pa.compute.list_value_length(batch["seen"]), 0).to_numpy())
+            own[rare[first + seen.field("nth").to_numpy()]] = seen.field("class").to_numpy()
+            yield batch.drop_columns(["codes", "seen"]).append_column("classes", list_column(own, n))
+
+    rare = coded.select("row", F.posexplode("rare").alias("nth", "word")).join(others, "word").groupBy("row").agg(
+        F.sum(F.log10(F.col("n") + 1.0)).alias("more"), F.count("*").alias("more_known"), F.collect_list(F.struct("nth", "class")).alias("seen"))
+    joined = coded.drop("rare").join(rare, "row", "left").drop("row")
+    plain = [f for f in joined.schema if f.name not in ("codes", "seen")]
+    joined.mapInArrow(classify, T.StructType([*plain, T.StructField("classes", T.ArrayType(T.ByteType()))])).write.parquet(f"{work}/classed")
+    classed = spark.read.parquet(f"{work}/classed")
+
+    end = int(by_code[np.searchsorted(vocabulary.value.words, END)]) if len(top) else int(by_code[-1])
+
+    def transitions(lists: pa.ListArray) -> np.ndarray:
+        own = lists.flatten().to_numpy().astype(np.int64)
+        return np.concatenate([[end], own[:-1]])[:len(own)] * CLASSES + own
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((np.bincount(transitions(b["classes"]), minlength=CLASSES ** 2) for b in batches), np.zeros(CLASSES ** 2, dtype=np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES ** 2)), pa.array(total)], names=["at", "n"])
+
+    pairs = np.zeros(CLASSES ** 2)
+    for row in classed.filter("learnt").select("classes").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        pairs[row["at"]] = row["n"]
+    pairs = pairs.reshape(CLASSES, CLASSES)
+    size = pairs.sum(0)
     usual = (size + 1) / (size + 1).sum()
-    step = np.log10((pairs + 10 * usual) / (pairs.sum(1, keepdims=True) + 10)) - np.log10(size + kinds + 1)
-    model = spark.sparkContext.broadcast((classes, step))
+    step = (np.log10((pairs + 10 * usual) / (pairs.sum(1, keepdims=True) + 10)) - np.log10(size + kinds + 1)).ravel()
 
     def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, steps = model.value
-            units, before = _neighbours(batch["units"])
-            ends = np.concatenate([[0.0], np.cumsum(steps[own[before], own[units]])])[
+            ends = np.concatenate([[0.0], np.cumsum(step[transitions(batch["classes"])])])[
                 np.concatenate([[0], np.cumsum(batch["n_tokens"].to_numpy())])]
-            yield batch.drop_columns(["units"]).append_column("steps", pa.array(np.diff(ends)))
+            yield batch.drop_columns(["classes"]).append_column("steps", pa.array(np.diff(ends)))
 
-    rare = coded.select("row", F.explode("rare").alias("word")).join(words.select("word", "n"), "word") \
-        .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("more"), F.count("*").alias("more_known"))
-    kept = coded.select("row", "id", "learnt", "n_tokens", "known", "logs", "units")
-    scored = kept.mapInArrow(by_class, T.StructType([f for f in kept.schema if f.name != "units"]
-                                                    + [T.StructField("steps", T.DoubleType())])).join(rare, "row", "left")
+    scored = classed.mapInArrow(by_class, T.StructType([*plain, T.StructField("steps", T.DoubleType())]))
     logs = F.col("logs") + F.coalesce("more", F.lit(0.0))
     score = logs + F.col("steps")
     return scored.select(
