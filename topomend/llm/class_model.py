@@ -164,19 +164,22 @@ def _classes_of_words(coded: DataFrame, vocabulary: Broadcast, classes: np.ndarr
             words[codes >= 0] = vocabulary.value.words[codes[codes >= 0]]
             grouped = vocabulary.value.units[codes] >= WORD_UNITS
             kinds, which = np.unique(words[grouped], return_inverse=True)
-            at, n = np.unique(np.concatenate([which * 2 * CLASSES + np.roll(own, 1)[grouped],
-                                              which * 2 * CLASSES + CLASSES + np.roll(own, -1)[grouped]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(kinds[at // (2 * CLASSES)]), pa.array((at % (2 * CLASSES)).astype(np.int16)),
-                                              pa.array(n)], names=["word", "at", "n"])
+            around = np.roll(own, 1)[grouped].astype(np.int64) * CLASSES + np.roll(own, -1)[grouped]
+            at, n = np.unique(which * CLASSES ** 2 + around, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(kinds[at // CLASSES ** 2]), pa.array((at % CLASSES ** 2).astype(np.int16)), pa.array(n)],
+                                             names=["word", "at", "n"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, at = np.zeros((batch.num_rows, 2 * CLASSES)), batch["beside"].flatten()
             row = np.repeat(np.arange(batch.num_rows), pa.compute.list_value_length(batch["beside"]).to_numpy())
-            counts[row, at.field("at").to_numpy()] = at.field("n").to_numpy()
+            around, n = at.field("at").to_numpy(), at.field("n").to_numpy()
+            np.add.at(counts, (row, around // CLASSES), n)
+            np.add.at(counts, (row, CLASSES + around % CLASSES), n)
             yield pa.RecordBatch.from_arrays([batch["word"], pa.array(best_classes(counts, pairs).astype(np.int8))], names=["word", "class"])
 
-    return coded.select("codes", "rare").mapInArrow(beside, "word long, at short, n long").groupBy("word", "at").agg(F.sum("n").alias("n")) \
+    # No word of these is frequent, so all of one may meet in a task. Both groupings share this exchange.
+    return coded.select("codes", "rare").mapInArrow(beside, "word long, at short, n long").repartition("word").groupBy("word", "at").agg(F.sum("n").alias("n")) \
         .groupBy("word").agg(F.collect_list(F.struct("at", "n")).alias("beside")).mapInArrow(choose, "word long, class byte")
 
 
