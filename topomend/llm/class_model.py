@@ -240,10 +240,18 @@ def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
         kinds[row["class"]] += row["count"]
     table = spark.sparkContext.broadcast(by_code)
 
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One byte for each token instead of its code: the class, or -1 less the ending's class for rare words."""
+        for batch in batches:
+            codes = batch["codes"].flatten().to_numpy()
+            own = table.value[codes]
+            yield batch.drop_columns(["codes"]).append_column(
+                "codes", list_column(np.where(codes < 0, -1 - own, own).astype(np.int8), batch["n_tokens"].to_numpy()))
+
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes, n = batch["codes"].flatten().to_numpy(), batch["n_tokens"].to_numpy()
-            own = table.value[codes]
+            own = np.where(codes < 0, -1 - codes, codes).astype(np.int8)
             # Where the rare words of each row begin among those of all rows; new words keep the class of their ending.
             rare, n_rare = np.flatnonzero(codes < 0), n - batch["known"].to_numpy()
             seen = batch["seen"].flatten()
@@ -253,7 +261,9 @@ def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
 
     rare = coded.select("row", F.posexplode("rare").alias("nth", "word")).join(others, "word").groupBy("row").agg(
         F.sum(F.log10(F.col("n") + 1.0)).alias("more"), F.count("*").alias("more_known"), F.collect_list(F.struct("nth", "class")).alias("seen"))
-    joined = coded.drop("rare").join(rare, "row", "left").drop("row")
+    kept = [f for f in coded.schema if f.name not in ("codes", "rare")]
+    short = coded.drop("rare").mapInArrow(shorten, T.StructType([*kept, T.StructField("codes", T.ArrayType(T.ByteType()))]))
+    joined = short.join(rare, "row", "left").drop("row")
     plain = [f for f in joined.schema if f.name not in ("codes", "seen")]
     joined.mapInArrow(classify, T.StructType([*plain, T.StructField("classes", T.ArrayType(T.ByteType()))])).write.parquet(f"{work}/classed")
     classed = spark.read.parquet(f"{work}/classed")
