@@ -83,3 +83,11 @@ def test_any_line_layer_links_the_same_edges(spark):
     with pytest.raises(Exception, match="is not line"):
         import_line_layer(spark.createDataFrame([(1, {**both, "kind": "polygon"})], LINES), f"{out}/connectors")
     assert spark.read.parquet(f"{out}/connectors/connector_lines").count() == 2  # the earlier import is still there
+
+
+def test_lines_made_by_expressions_are_a_layer(spark):
+    rows = spark.createDataFrame([(1, '{"type": "LineString", "coordinates": [[0, 1], [2, 3]]}')], "gid long, geojson string")
+    drawn = parse_connectors(rows).lines.select("geom")
+    assert drawn.schema["geom"].dataType != GEOM  # its kind is never null
+    stored = import_line_layer(drawn, new_work_dir(spark, "drawn"))
+    assert [(r.gid, r.geom.kind, len(r.geom.parts[0][0])) for r in stored.collect()] == [(1, "line", 2)]
