@@ -1,6 +1,7 @@
 """Contours at one elevation, and whole lines from their pieces."""
 
 import os
+import time
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -29,6 +30,15 @@ def test_contours_are_levelled_to_their_most_frequent_elevation(spark, tmp_path)
     assert changes == {(1, 0, 20), (2, None, 10), (3, 50, 50)}
 
 
+def test_long_contours_are_levelled_in_linear_time(spark, tmp_path):
+    rows = [(i, line((0, i, 5), *((x, i, 20) for x in range(1, 8000)))) for i in range(8)]
+    c = layer(spark, rows).withColumn("valid_from", F.lit(None).cast("timestamp"))
+    begin = time.monotonic()
+    contour_lines.run_level_job(spark, {"contours": c}, str(tmp_path))
+    assert time.monotonic() - begin < 60  # working the elevation out for every vertex takes many minutes
+    assert {tuple(r)[3:] for r in store.read_published(spark, str(tmp_path), "level_changes").collect()} == {(5, 20)}
+
+
 def test_levelled_layers_have_no_bad_elevation(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.01")
     contours = spark.read.parquet(f"{root}/contours.parquet")

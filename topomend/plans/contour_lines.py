@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topomend.functions.geometry import all_vertices_col, explode_vertices, last_item_col, ring_length_col, usable_col
+from topomend.functions.geometry import all_vertices_col, explode_vertices, last_item_col, once_col, ring_length_col, usable_col
 from topomend.operators.polygonize import label_cycles
 from topomend.plans.profiles import most_frequent_col
 from topomend.schema import DEFAULT_SRID
@@ -31,10 +31,9 @@ def elevation_col(geom="geom") -> Column:
 
 def level_contours(contours: DataFrame) -> DataFrame:
     """``contours`` with every vertex at the contour's elevation; all rows and other columns stay as they are."""
-    level = F.transform("geom.parts", lambda part: F.transform(part, lambda ring: F.transform(
-        ring, lambda v: v.withField("z", F.col("_elevation")))))
-    geom = F.when(F.col("geom").isNotNull(), F.col("geom").withField("parts", level))
-    return contours.withColumn("_elevation", elevation_col()).withColumn("geom", geom).select(contours.columns)
+    level = once_col(elevation_col(), lambda z: F.transform("geom.parts", lambda part: F.transform(
+        part, lambda ring: F.transform(ring, lambda v: v.withField("z", z)))))
+    return contours.withColumn("geom", F.when(F.col("geom").isNotNull(), F.col("geom").withField("parts", level)))
 
 
 def run_level_job(spark: SparkSession, layers: dict[str, DataFrame], out_root: str) -> str:
@@ -46,8 +45,8 @@ def run_level_job(spark: SparkSession, layers: dict[str, DataFrame], out_root: s
     version = f"v{uuid.uuid4().hex[:12]}"
     for name, rows in layers.items():
         store.write_version_layer(level_contours(rows), out_root, version, name, cluster_cell=1000.0)
-    changes = [rows.withColumn("elevation", elevation_col())
-               .filter(F.exists(all_vertices_col("geom"), lambda v: ~v["z"].eqNullSafe(F.col("elevation"))))
+    uneven = once_col(elevation_col(), lambda z: F.exists(all_vertices_col("geom"), lambda v: ~v["z"].eqNullSafe(z)))
+    changes = [rows.filter(uneven).withColumn("elevation", elevation_col())
                .select(F.lit(name).alias("layer"), "id", "valid_from", F.get(all_vertices_col("geom"), 0)["z"].alias("old_z"), "elevation")
                for name, rows in layers.items()]
     store.write_version_layer(reduce(DataFrame.unionByName, changes).distinct(), out_root, version, "level_changes")
