@@ -33,11 +33,15 @@ from topomend.sources.connectors import connector_vertex_rows, parse_connectors
 from topomend.sources.layers import read_layer, read_layers
 
 
-def stream_layer(spark: SparkSession, root: str, table: str, max_files: int = 1) -> DataFrame:
-    """A layer read as a file stream with its declared schema, oldest files first."""
+def stream_layer(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A layer read as a file stream with its declared schema, oldest files first.
+
+    A micro-batch takes all files that have arrived since the last one, or ``max_files``. Every batch costs a pass over
+    the static tables and over what is written already, so small batches of a large backlog take far longer.
+    """
     path = f"{root.rstrip('/')}/{table}.[p]arquet"
-    return (spark.readStream.schema(LAYER_SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
-            .option("latestFirst", "false").parquet(path))
+    rows = spark.readStream.schema(LAYER_SCHEMAS[table]).option("latestFirst", "false")
+    return (rows if max_files is None else rows.option("maxFilesPerTrigger", max_files)).parquet(path)
 
 
 def _append_new_rows(spark: SparkSession, sink: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
