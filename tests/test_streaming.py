@@ -47,6 +47,7 @@ def test_restarted_stream_neither_loses_nor_repeats(spark, data_dir):
     "stream_connector_import",
     "stream_dangling_road_links",
     "stream_upsert_current_road_segments",
+    "stream_geometry_validation",
 ])
 def test_files_that_wait_are_read_in_one_batch(spark, tmp_path, monkeypatch, name):
     for table, schema in LAYER_SCHEMAS.items():
