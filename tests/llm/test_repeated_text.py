@@ -53,6 +53,17 @@ def test_removed_bytes_equal_a_plain_count(spark, monkeypatch, length, kinds):
         assert found[i] == expected, (i, texts[i])
 
 
+@pytest.mark.parametrize("kinds", [2048, 0])
+def test_periodic_text_repeats_itself(spark, monkeypatch, kinds):
+    monkeypatch.setattr(repeated_text, "KINDS", kinds)
+    make = lambda n: "".join(random.Random(n).choices("abcdefghij ", k=n))
+    texts = ["-" * 400, "=" * 401, make(500) + "*" * 450 + make(501), "x" + make(30) * 15, make(150) * 4 + "y", make(350) * 3, make(700) * 2,
+             make(900), "+" * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: tuple(r)[1:] for r in repeated_text.repeated_text_report(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == plain(texts, 400)
+
+
 def test_common_prefixes_stop_at_the_length():
     rng = np.random.default_rng(2)
     for length in (2, 5, 9):
