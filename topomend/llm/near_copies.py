@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from topomend.llm.batches import list_column, mix, text_bytes, text_slices, word_hashes, word_spans
 from topomend.llm.components import connected_components
+from topomend.llm.name_filter import filter_of, may_be_in
 from topomend.session import cut_lineage, new_work_dir
 
 #: Each size class reaches to this times its least size.
@@ -43,8 +44,6 @@ CLASS = 1.6
 SPARE = 5
 #: A region of so many different sets or fewer isn't divided further but compared in one task.
 LEAF = 3072
-#: Names of so many sets or fewer go to every task, 16 bytes each, to find their texts before these are exchanged.
-SENT_NAMES = 1_000_000
 #: The longest sketch, in words of 64 bits. Sketches of sets with far more n-grams than bits can't tell them apart.
 SKETCH = 64
 
@@ -145,6 +144,8 @@ def shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the sizes of their sets' intersection and union."""
+    pairs = cut_lineage(pairs)
+    sets = sets.filter(may_be_in(pairs.select(F.explode(F.array("a", "b"))))("set_id"))
     left = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("grams").alias("x")), "a")
     both = left.join(sets.select(F.col("set_id").alias("b"), F.col("grams").alias("y")), "b")
     same = F.size(F.array_intersect("x", "y")).cast("long")
@@ -249,6 +250,7 @@ def _split(regions: DataFrame, sets: DataFrame, least: Fraction) -> tuple[DataFr
     both lie so close to the centre that they meet there.
     """
     sizes = regions.groupBy("region").agg(F.count("*").alias("n_sets"))
+    sets = sets.filter(may_be_in(regions.select("set_id"))("set_id"))
     held = cut_lineage(regions.join(sets, "set_id").join(sizes, "region"))
     counts = held.select("region", "n_sets", F.explode("grams").alias("gram")).groupBy("region", "n_sets", "gram") \
         .agg(F.count("*").alias("n"))
@@ -308,6 +310,7 @@ def _leaves(regions: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
         ids = region["set_id"].to_numpy()
         return pd.DataFrame({"a": ids, "b": ids[first]})[first != np.arange(len(ids))]
 
+    sets = sets.filter(may_be_in(regions.select("set_id"))("set_id"))
     return regions.join(sets, "set_id").groupBy("region").applyInPandas(compare, "a long, b long")
 
 
@@ -376,10 +379,15 @@ def near_copy_groups(docs: DataFrame, words: int = 5, least: Fraction = Fraction
     members = cut_lineage(docs.select("text").mapInArrow(deal, "cell long, set_id long").repartition("cell")
                           .sortWithinPartitions("cell", "set_id").mapInArrow(shared_cells, "cell long, set_id long"))
 
+    wanted = cut_lineage(members.select("set_id").distinct())
+    may_be_wanted = filter_of(wanted)
+
     def texts_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_slices(whole, "text"):
                 ids, at = np.unique(set_ids(*shingle_sets(batch["text"], words)), return_index=True)
+                told = may_be_wanted(ids)
+                ids, at = ids[told], at[told]
                 yield pa.RecordBatch.from_arrays([pa.array(ids), batch["text"].take(pa.array(at))], names=["set_id", "text"])
 
     def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -391,11 +399,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, least: Fraction = Fraction
                     [batch["set_id"], list_column(grams.view(np.int64), sizes), list_column(bits.view(np.int64), widths)],
                     names=["set_id", "grams", "sketch"])
 
-    wanted = cut_lineage(members.select("set_id").distinct())
-    if wanted.count() <= SENT_NAMES:
-        wanted = F.broadcast(wanted)
     docs.select("text").mapInArrow(texts_once, "set_id long, text string") \
-        .join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("text").alias("text")) \
+        .groupBy("set_id").agg(F.first("text").alias("text")).join(wanted, "set_id", "left_semi") \
         .mapInArrow(members_of, "set_id long, grams array<long>, sketch array<long>").write.parquet(f"{work}/sets")
     linked = link_sets(members, spark.read.parquet(f"{work}/sets"), least)
     named = rows.select(key, "n_shingles", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left") \
