@@ -31,7 +31,7 @@ SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACES}\p{{L}}\p{{N}}]+"
           rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 #: Pieces and words whose ids are remembered by a task at a time.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 
 NONE = 1 << 62
 
@@ -98,25 +98,27 @@ class Encoder:
         self.ranks = ranks
         self.split = regex.compile(PIECES).findall
         self.wide_gap = re.compile(r" [\s\x85]").search
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        # A piece split again is itself, so one table serves pieces and words.
+        self.known: dict[str, bytes] = {}
+
+    def _remember(self, word: str, packed: bytes) -> None:
+        if len(word) <= 64:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[word] = packed
 
     def _piece(self, piece: str) -> bytes:
-        packed = self.pieces.get(piece)
+        packed = self.known.get(piece)
         if packed is None:
             packed = np.array(merge_piece(piece.encode(), self.ranks), dtype=np.int32).tobytes()
-            if len(piece) <= 64:
-                if len(self.pieces) >= REMEMBERED:
-                    self.pieces.clear()
-                self.pieces[piece] = packed
+            self._remember(piece, packed)
         return packed
 
     def _word(self, word: str) -> bytes:
-        packed = b"".join(map(self._piece, self.split(word)))
-        if len(word) <= 64:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            self.words[word] = packed
+        pieces = self.split(word)
+        packed = b"".join(map(self._piece, pieces))
+        if len(pieces) > 1:
+            self._remember(word, packed)
         return packed
 
     def packed(self, text: str) -> bytes:
@@ -130,7 +132,7 @@ class Encoder:
         if self.wide_gap(text) or text[-1] == " ":
             return b"".join(map(self._piece, self.split(text)))
         first, *rest = text.split(" ")
-        known, word = self.words.get, self._word
+        known, word = self.known.get, self._word
         return word(first) + b"".join([known(w := " " + x) or word(w) for x in rest])
 
     def encode(self, text: str) -> list[int]:

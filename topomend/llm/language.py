@@ -26,6 +26,8 @@ from topomend.llm.batches import text_slices
 
 UNKNOWN = "und"
 SLOTS = 1 << 12
+#: What a text counts at least when batches are cut, since its counts take a row of ``SLOTS`` numbers.
+ROW_BYTES = SLOTS // 2
 #: Labelled documents of each language that the weights are learnt from, about.
 SAMPLE = 600
 #: Languages that a model tells apart, at most; the most frequent labels count.
@@ -117,7 +119,7 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(SLOTS + 1, dtype=np.int64)
         for whole in batches:
-            for batch in text_slices(whole, text):
+            for batch in text_slices(whole, text, least=ROW_BYTES):
                 seen[:-1] += (ngram_counts(batch[text].to_pylist()) > 0).sum(0)
                 seen[-1] += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS + 1)), pa.array(seen)], names=["slot", "n"])
@@ -130,7 +132,7 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, text):
+            for batch in text_slices(whole, text, least=ROW_BYTES):
                 x = np.minimum(ngram_counts(batch[text].to_pylist()), 65535).astype(np.uint16)
                 yield pa.RecordBatch.from_arrays([batch[lang], pa.array([r.tobytes() for r in x])], names=[lang, "x"])
 
@@ -159,7 +161,7 @@ def identify_language(docs: DataFrame, model: Model | None, text: str = "text",
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, text):
+            for batch in text_slices(whole, text, least=ROW_BYTES):
                 texts = batch[text].to_pylist()
                 known = np.array([shared.value is not None and t is not None and bool(_LETTER.search(t)) for t in texts])
                 langs, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
